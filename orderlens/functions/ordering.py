@@ -20,22 +20,16 @@ from pyspark.sql import functions as F
 ID_BUCKETS = 4096
 
 
-def id_spread(df: DataFrame, key: str, out: str, n_buckets: int = ID_BUCKETS) -> DataFrame:
-    """Add ``out``: ``key`` mapped onto 0..n_buckets-1, never decreasing with ``key``.
+def id_spread(key: Column, lo: int | None, hi: int | None, n_buckets: int = ID_BUCKETS) -> Column:
+    """``key`` mapped onto 0..n_buckets-1, never decreasing with ``key``.
 
-    Uses the exact minimum and maximum of ``key`` (a one-row aggregate), so it
-    spreads dense and sparse id ranges alike.
+    ``lo`` and ``hi`` are the exact minimum and maximum of the key, so dense
+    and sparse id ranges are spread alike.
     """
-    rng = df.agg(F.min(key).alias("_lo"), F.max(key).alias("_hi"))
-    width = F.greatest(
-        F.lit(1).cast("decimal(38,0)"),
-        F.ceil((F.col("_hi").cast("decimal(38,0)") - F.col("_lo") + 1) / n_buckets),
-    )
-    return (
-        df.crossJoin(F.broadcast(rng))
-        .withColumn(out, F.floor((F.col(key).cast("decimal(38,0)") - F.col("_lo")) / width).cast("long"))
-        .drop("_lo", "_hi")
-    )
+    if lo is None or hi is None:
+        return F.lit(0).cast("long")
+    width = max(1, -(-(hi - lo + 1) // n_buckets))
+    return F.floor((key.cast("decimal(38,0)") - F.lit(lo)) / F.lit(width)).cast("long")
 
 
 def global_positions(

@@ -46,78 +46,79 @@ def value_bucket(v: Column) -> Column:
 
 
 def exact_quantiles(
-    df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequence[str] = ()
+    df: DataFrame,
+    value: str | Column,
+    probs: Sequence[float],
+    by: Sequence[str] = (),
+    weight: str | Column | None = None,
 ) -> DataFrame:
     """Linearly interpolated quantiles of ``value`` per group of ``by``.
 
     Returns ``by..., p, q``: for ``n`` non-null values sorted ascending and
     ``h = (n - 1) * p``, ``q = x[floor(h)] + (h - floor(h)) * (x[floor(h)+1] - x[floor(h)])``
-    (the 'linear' method of pandas and NumPy). Groups without values are absent.
-    Rows whose ``by`` keys are NULL should be removed by the caller.
+    (the 'linear' method of pandas and NumPy). With ``weight`` (a non-negative
+    integer column) each row stands for that many copies of its value. Groups
+    without values are absent; rows whose ``by`` keys are NULL should be
+    removed by the caller.
     """
     by = list(by)
     v = F.col(value) if isinstance(value, str) else value
-    vals = df.select(*by, v.cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    wt = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    vals = df.select(*by, v.cast("double").alias("_v"), wt.cast("long").alias("_w")).where(
+        F.col("_v").isNotNull() & (F.col("_w") > 0)
+    )
     # Distinct values with multiplicity: repeated values can never overload a task.
     counts = (
-        vals.groupBy(*by, "_v")
-        .agg(F.count(F.lit(1)).alias("_c"))
-        .withColumn("_b", value_bucket(F.col("_v")))
+        vals.groupBy(*by, "_v").agg(F.sum("_w").alias("_c")).withColumn("_b", value_bucket(F.col("_v")))
     )
     buckets = counts.groupBy(*by, "_b").agg(F.sum("_c").alias("_bc"))
-    bw = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("_b")
+    grp = Window.partitionBy(*by) if by else Window.partitionBy()
     buckets = buckets.withColumn(
         "_before",
-        F.coalesce(F.sum("_bc").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
-    )
-    totals = buckets.groupBy(*by).agg(F.sum("_bc").alias("_n"))
-    targets = (
-        totals.select(*by, "_n", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
-        .withColumn("_h", (F.col("_n") - 1).cast("double") * F.col("p"))
-        .withColumn("_i0", F.floor("_h"))
-        .withColumn("_frac", F.col("_h") - F.col("_i0"))
-        .withColumn("_i1", F.least(F.col("_i0") + 1, F.col("_n") - 1))
-    )
-    wanted = targets.select(
-        *by,
-        "p",
-        F.explode(
-            F.array(
-                F.struct(F.lit(0).alias("k"), F.col("_i0").alias("idx")),
-                F.struct(F.lit(1).alias("k"), F.col("_i1").alias("idx")),
-            )
-        ).alias("_t"),
-    ).select(*by, "p", "_t.k", "_t.idx")
-    # Find the bucket holding each wanted rank (a handful of rows per group).
-    w, b = wanted.alias("w"), buckets.alias("b")
-    cond = [F.col(f"w.{c}") == F.col(f"b.{c}") for c in by] + [
-        F.col("w.idx") >= F.col("b._before"),
-        F.col("w.idx") < F.col("b._before") + F.col("b._bc"),
-    ]
-    located = w.join(b, cond).select(
-        *[F.col(f"w.{c}") for c in by], "w.p", "w.k", "w.idx", "b._b", "b._before"
+        F.coalesce(F.sum("_bc").over(grp.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
+    ).withColumn("_n", F.sum("_bc").over(grp))
+    # Each bucket keeps the wanted ranks it holds (a handful of rows in total).
+    h = (F.col("_n") - 1).cast("double") * F.col("p")
+    located = (
+        buckets.select("*", F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p"))
+        .withColumn("_i0", F.floor(h))
+        .withColumn("_frac", h - F.floor(h))
+        .select(
+            "*",
+            F.explode(
+                F.array(
+                    F.struct(F.lit(0).alias("k"), F.col("_i0").alias("idx")),
+                    F.struct(F.lit(1).alias("k"), F.least(F.col("_i0") + 1, F.col("_n") - 1).alias("idx")),
+                )
+            ).alias("_t"),
+        )
+        .where((F.col("_t.idx") >= F.col("_before")) & (F.col("_t.idx") < F.col("_before") + F.col("_bc")))
+        .select(*by, "_b", "_before", "p", "_frac", F.col("_t.k").alias("k"), F.col("_t.idx").alias("idx"))
     )
     # Sort only the located buckets and read the wanted ranks off them.
-    chosen = located.select(*by, "_b", "_before").distinct()
-    cand = counts.join(chosen, by + ["_b"])
-    cw = Window.partitionBy(*by, "_b").orderBy("_v")
-    cand = cand.withColumn(
-        "_end", F.col("_before") + F.sum("_c").over(cw.rowsBetween(Window.unboundedPreceding, 0))
-    ).withColumn("_start", F.col("_end") - F.col("_c"))
+    cw = Window.partitionBy(*by, "_b", "p", "k").orderBy("_v")
     picked = (
-        located.drop("_before")
-        .join(cand.select(*by, "_b", "_v", "_start", "_end"), by + ["_b"])
-        .where((F.col("idx") >= F.col("_start")) & (F.col("idx") < F.col("_end")))
+        counts.join(located, by + ["_b"])
+        .withColumn("_end", F.col("_before") + F.sum("_c").over(cw.rowsBetween(Window.unboundedPreceding, 0)))
+        .where((F.col("idx") >= F.col("_end") - F.col("_c")) & (F.col("idx") < F.col("_end")))
     )
     pairs = picked.groupBy(*by, "p").agg(
         F.max(F.when(F.col("k") == 0, F.col("_v"))).alias("_x0"),
         F.max(F.when(F.col("k") == 1, F.col("_v"))).alias("_x1"),
+        F.max("_frac").alias("_frac"),
     )
-    out = pairs.join(targets.select(*by, "p", "_frac"), by + ["p"])
-    q = F.when(F.col("_frac") == 0, F.col("_x0")).otherwise(
-        F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0"))
-    )
-    return out.select(*by, "p", q.alias("q"))
+    q = F.when(F.col("_frac") == 0, F.col("_x0")).otherwise(F.col("_x0") + F.col("_frac") * (F.col("_x1") - F.col("_x0")))
+    return pairs.select(*by, "p", q.alias("q"))
+
+
+def quantile_values(df: DataFrame, value: str | Column, probs: Sequence[float], by: Sequence[str] = ()) -> dict:
+    """Run ``exact_quantiles`` and return ``{(group..., p): q}`` on the driver.
+
+    Only ``len(probs)`` numbers per group reach the driver; use it for a few
+    groups, such as the edges of quantile bins.
+    """
+    by = list(by)
+    return {tuple(r[c] for c in by) + (r["p"],): r["q"] for r in exact_quantiles(df, value, probs, by).collect()}
 
 
 def quantile_row(df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -152,24 +153,43 @@ def describe(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> Data
     return joined.select(*by, *SUMMARY_COLUMNS)
 
 
-def quantile_bins(df: DataFrame, value: str, q: int, out: str, edges_from: DataFrame | None = None) -> DataFrame:
-    """Add ``out``: the quantile bin 1..q of ``value``.
+def bin_from_edges(value: Column, edges: Sequence[float | None]) -> Column:
+    """1 + the number of non-NULL ``edges`` strictly below ``value``; NULL for NULL."""
+    below = sum((F.when(F.lit(e) < value, 1).otherwise(0) for e in edges if e is not None), F.lit(0))
+    return F.when(value.isNotNull(), (below + 1).cast("int"))
+
 
-    Inner edges are the k/q quantiles (k = 1..q-1) of the non-null values of
-    ``edges_from`` (default ``df``); a value's bin is 1 + the number of edges
-    strictly below it, so ties share the lowest bin they fit and repeated
-    edges are harmless. NULL values get a NULL bin.
+def quantile_edges(df: DataFrame, value: str, q: int) -> list[float | None]:
+    """The k/q quantiles (k = 1..q-1) of the non-null values of ``value``.
+
+    Computed by the distributed ``exact_quantiles``; only the ``q - 1`` edges
+    reach the driver (like the splits of MLlib's QuantileDiscretizer), so the
+    binning plan that follows stays small.
     """
-    src = df if edges_from is None else edges_from
-    names = [f"_edge{k}" for k in range(1, q)]
-    edges = quantile_row(src, value, [k / q for k in range(1, q)], names)
-    below = sum((F.when(F.col(n) < F.col(value), 1).otherwise(0) for n in names), F.lit(0))
-    # The edge table is a single row, so the cross join is a broadcast of one row.
-    return (
-        df.crossJoin(F.broadcast(edges))
-        .withColumn(out, F.when(F.col(value).isNotNull(), (below + 1).cast("int")))
-        .drop(*names)
+    probs = [k / q for k in range(1, q)]
+    found = quantile_values(df, value, probs)
+    return [found.get((p,)) for p in probs]
+
+
+def quantile_edges_by_column(df: DataFrame, cols: Sequence[str], q: int) -> dict[str, list[float | None]]:
+    """``quantile_edges`` for several columns in one distributed job."""
+    cols = list(cols)
+    stacked = df.select(
+        F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_val")) for c in cols]))
     )
+    probs = [k / q for k in range(1, q)]
+    found = quantile_values(stacked, "_val", probs, by=["_col"])
+    return {c: [found.get((c, p)) for p in probs] for c in cols}
+
+
+def quantile_bins(df: DataFrame, value: str, q: int, out: str) -> DataFrame:
+    """Add ``out``: the quantile bin 1..q of ``value``.
+
+    Inner edges are the k/q quantiles of the non-null values; a value's bin is
+    1 + the number of edges strictly below it, so ties share the lowest bin
+    they fit and repeated edges are harmless. NULL values get a NULL bin.
+    """
+    return df.withColumn(out, bin_from_edges(F.col(value), quantile_edges(df, value, q)))
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:

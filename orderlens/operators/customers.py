@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import money_sum
 from orderlens.functions.ordering import global_positions, id_spread
-from orderlens.functions.stats import quantile_bins
+from orderlens.functions.stats import bin_from_edges, quantile_bins, quantile_edges_by_column
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
 
@@ -191,22 +191,23 @@ def frequency_scores(rfm: DataFrame, q: int = 5) -> DataFrame:
 
     The global rank comes from ``global_positions``: buckets are the frequency
     value and a spread of the user id, so a frequency shared by many customers
-    is still split over many tasks.
+    is still split over many tasks. The customer count and id range are one
+    small aggregate computed first.
     """
-    spread = id_spread(rfm, "user_id", "_uid_b")
+    st = rfm.agg(F.count(F.lit(1)).alias("n"), F.min("user_id").alias("lo"), F.max("user_id").alias("hi")).first()
+    n = st["n"]
     ranked = global_positions(
-        spread,
+        rfm,
         order=[F.col("frequency"), F.col("user_id")],
-        buckets=[F.col("frequency"), F.col("_uid_b")],
+        buckets=[F.col("frequency"), id_spread(F.col("user_id"), st["lo"], st["hi"])],
         position="_pos",
-    ).drop("_uid_b")
-    n = rfm.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = ranked.crossJoin(F.broadcast(n))
-    # ceil(q * p / (n - 1)) for p >= 0 in integer arithmetic.
-    score = F.when(F.col("_n") <= 1, F.lit(1)).otherwise(
-        F.greatest(F.lit(1), F.floor((F.col("_pos") * q + F.col("_n") - 2) / (F.col("_n") - 1)))
     )
-    return ranked.withColumn("f_score", score.cast("int")).drop("_pos", "_n")
+    if n <= 1:
+        score = F.lit(1)
+    else:
+        # ceil(q * p / (n - 1)) for p >= 0 in integer arithmetic.
+        score = F.greatest(F.lit(1), F.floor((F.col("_pos") * q + (n - 2)) / (n - 1)))
+    return ranked.withColumn("f_score", score.cast("int")).drop("_pos")
 
 
 def _score_code(df: DataFrame) -> DataFrame:
@@ -226,9 +227,9 @@ def rfm_scores(lines: DataFrame, q: int = 5) -> DataFrame:
     """Quintile scores 1..q for recency (reversed, so q is most recent),
     frequency (by unique rank) and monetary, and their three-digit code."""
     rfm = rfm_table(lines)
-    binned = quantile_bins(rfm, "recency", q, "_r_bin")
-    binned = quantile_bins(binned, "monetary", q, "m_score")
-    binned = binned.withColumn("r_score", (q + 1 - F.col("_r_bin")).cast("int")).drop("_r_bin")
+    edges = quantile_edges_by_column(rfm, ["recency", "monetary"], q)
+    binned = rfm.withColumn("r_score", (q + 1 - bin_from_edges(F.col("recency"), edges["recency"])).cast("int"))
+    binned = binned.withColumn("m_score", bin_from_edges(F.col("monetary"), edges["monetary"]))
     scored = frequency_scores(binned, q)
     return _score_code(scored).select(*RFM_SCORE_COLUMNS)
 
