@@ -67,7 +67,8 @@ def new_rows(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -
             days = [r[0] for r in rows.select("export_day").distinct().collect()]
             earlier = kept.where((F.col("batch") != batch_id) & F.col("export_day").isin(days))
             rows = rows.alias("a").join(earlier.alias("b"), _same_row(rows, earlier), "left_anti")
-        rows.write.mode("errorifexists").partitionBy("export_day").parquet(target)
+        # One writer per export day, so each day of the batch becomes one file.
+        rows.repartition("export_day").write.mode("errorifexists").partitionBy("export_day").parquet(target)
     return spark.read.schema(BATCH_ROWS_SCHEMA).parquet(target)
 
 
