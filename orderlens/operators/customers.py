@@ -17,6 +17,7 @@ from orderlens.functions.columns import money_sum
 from orderlens.functions.ordering import global_positions, id_spread
 from orderlens.functions.stats import bin_from_edges, quantile_bins, quantile_edges_by_column
 from orderlens.sources.order_lines import TYPED_LINES_SQL
+from orderlens.sources.workspace import checkpoint_root
 
 
 def _customers(lines: DataFrame) -> DataFrame:
@@ -185,6 +186,18 @@ def standardize_rfm(lines: DataFrame) -> DataFrame:
     return j.select("user_id", *names, *zs)
 
 
+def customer_table(lines: DataFrame) -> DataFrame:
+    """``rfm_table`` written once to the session's checkpoint directory.
+
+    The scores need three passes over the customers (quantile edges, counts,
+    ranks); checkpointing the customer grain cuts the lineage so the order
+    lines are scanned and aggregated only once, and a lost executor re-reads
+    the checkpoint instead of recomputing the aggregate.
+    """
+    checkpoint_root(lines.sparkSession)
+    return rfm_table(lines).checkpoint(eager=True)
+
+
 def frequency_scores(rfm: DataFrame, q: int = 5) -> DataFrame:
     """Add ``f_score`` = max(1, ceil(q (r - 1) / (n - 1))) with r the rank of
     frequency ascending, ties to the smaller user id (1 when n = 1).
@@ -226,7 +239,7 @@ RFM_SCORE_COLUMNS = ["user_id", "recency", "frequency", "monetary", "r_score", "
 def rfm_scores(lines: DataFrame, q: int = 5) -> DataFrame:
     """Quintile scores 1..q for recency (reversed, so q is most recent),
     frequency (by unique rank) and monetary, and their three-digit code."""
-    rfm = rfm_table(lines)
+    rfm = customer_table(lines)
     edges = quantile_edges_by_column(rfm, ["recency", "monetary"], q)
     binned = rfm.withColumn("r_score", (q + 1 - bin_from_edges(F.col("recency"), edges["recency"])).cast("int"))
     binned = binned.withColumn("m_score", bin_from_edges(F.col("monetary"), edges["monetary"]))
@@ -241,7 +254,7 @@ def approx_rfm_scores(lines: DataFrame, q: int = 5, accuracy: int = 10000) -> Da
     quantile's rank, for customer counts where even the exact distributed
     quantile would be too costly. Frequency scores stay exact.
     """
-    rfm = rfm_table(lines)
+    rfm = customer_table(lines)
     probs = [k / q for k in range(1, q)]
     edges = rfm.agg(
         F.percentile_approx("recency", probs, accuracy).alias("_re"),
