@@ -4,10 +4,12 @@ restart-safe de-duplication, and incremental aggregates built on it.
 Each micro-batch (``foreachBatch``) goes through ``apply_batch``:
 
 1. The batch's rows, de-duplicated within the batch, are anti-joined with the
-   rows already kept. Exact repeats carry the same ``exported_at``, so the kept
-   rows are stored partitioned by export day and only the days present in the
-   batch are read: the check costs the size of those days, not of the history,
-   and it holds whatever order the rows arrive in.
+   rows already kept. Exact repeats carry the same ``exported_at``, so only
+   kept rows of the export days present in the batch are read: the kept rows
+   are stored in export-month folders, sorted by export day inside each file,
+   so month pruning and Parquet row-group statistics skip everything else.
+   The check costs the size of those days, not of the history, and it holds
+   whatever order the rows arrive in.
 2. The new rows are written to ``rows/batch=<id>``; every derived table writes
    its contribution to ``<name>/batch=<id>``.
 
@@ -30,7 +32,9 @@ from orderlens.functions.columns import cents
 from orderlens.sources.order_lines import RAW_COLUMNS, RAW_SCHEMA, table_path, type_lines
 
 ROWS = "rows"
-BATCH_ROWS_SCHEMA = T.StructType(RAW_SCHEMA.fields + [T.StructField("export_day", T.DateType())])
+BATCH_ROWS_SCHEMA = T.StructType(
+    RAW_SCHEMA.fields + [T.StructField("export_day", T.DateType()), T.StructField("export_month", T.StringType())]
+)
 KEPT_SCHEMA = T.StructType(BATCH_ROWS_SCHEMA.fields + [T.StructField("batch", T.LongType())])
 
 
@@ -58,17 +62,29 @@ def new_rows(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -
     with their ``export_day``; written to ``store/rows/batch=<id>`` once."""
     target = f"{store}/{ROWS}/batch={batch_id}"
     if not _done(spark, target):
-        rows = batch.select(*RAW_COLUMNS).dropDuplicates(RAW_COLUMNS).withColumn(
-            "export_day", F.to_date("exported_at")
+        rows = (
+            batch.select(*RAW_COLUMNS)
+            .dropDuplicates(RAW_COLUMNS)
+            .withColumn("export_day", F.to_date("exported_at"))
+            .withColumn("export_month", F.date_format("exported_at", "yyyy-MM"))
         )
         kept = _read(spark, f"{store}/{ROWS}", KEPT_SCHEMA)
         if kept is not None:
             # Only the export days of this batch can hold its repeats.
             days = [r[0] for r in rows.select("export_day").distinct().collect()]
-            earlier = kept.where((F.col("batch") != batch_id) & F.col("export_day").isin(days))
+            months = sorted({d.strftime("%Y-%m") for d in days})
+            earlier = kept.where(
+                (F.col("batch") != batch_id) & F.col("export_month").isin(months) & F.col("export_day").isin(days)
+            )
             rows = rows.alias("a").join(earlier.alias("b"), _same_row(rows, earlier), "left_anti")
-        # One writer per export day, so each day of the batch becomes one file.
-        rows.repartition("export_day").write.mode("errorifexists").partitionBy("export_day").parquet(target)
+        # One writer per export month; rows sorted by day give tight row-group statistics.
+        (
+            rows.repartition("export_month")
+            .sortWithinPartitions("export_day")
+            .write.mode("errorifexists")
+            .partitionBy("export_month")
+            .parquet(target)
+        )
     return spark.read.schema(BATCH_ROWS_SCHEMA).parquet(target)
 
 
