@@ -24,9 +24,16 @@ def _customers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("user_id").isNotNull())
 
 
-def purchase_frequency(lines: DataFrame) -> DataFrame:
-    """Lines with an order id per customer: the reference counts lines as purchases."""
-    return _customers(lines).groupBy("user_id").agg(F.count("order_id").alias("order_count"))
+def purchase_frequency(lines: DataFrame, count: str = "lines") -> DataFrame:
+    """Purchases per customer: lines with an order id (``count='lines'``, as the
+    reference counts them) or distinct orders (``count='orders'``)."""
+    if count == "lines":
+        agg = F.count("order_id")
+    elif count == "orders":
+        agg = F.count_distinct("order_id")
+    else:
+        raise ValueError(f"unknown count {count!r}")
+    return _customers(lines).groupBy("user_id").agg(agg.alias("order_count"))
 
 
 def customer_gmv(lines: DataFrame) -> DataFrame:
@@ -58,13 +65,16 @@ def heavy_buyers(lines: DataFrame, min_count: int = 100) -> DataFrame:
     return pf.agg(F.count_if(F.col("order_count") >= min_count).alias("n_customers"))
 
 
-def rfm_table(lines: DataFrame) -> DataFrame:
+def rfm_table(lines: DataFrame, count: str = "lines") -> DataFrame:
     """Recency (days from the customer's latest order day to the latest order
-    day of the whole table), frequency (rows) and monetary (spend) per customer."""
+    day of the whole table), frequency (rows, or distinct orders with
+    ``count='orders'``) and monetary (spend) per customer."""
+    if count not in ("lines", "orders"):
+        raise ValueError(f"unknown count {count!r}")
     ref = lines.agg(F.max("order_date").alias("_ref"))
     cust = _customers(lines).groupBy("user_id").agg(
         F.max("order_date").alias("_last"),
-        F.count(F.lit(1)).alias("frequency"),
+        (F.count(F.lit(1)) if count == "lines" else F.count_distinct("order_id")).alias("frequency"),
         money_sum(F.col("placed_gmv")).alias("monetary"),
     )
     return cust.crossJoin(F.broadcast(ref)).select(

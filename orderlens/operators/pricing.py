@@ -22,24 +22,27 @@ def sku_price_demand(lines: DataFrame) -> DataFrame:
     )
 
 
-def _step(q, p, q_prev, p_prev):
+def _step(q, p, q_prev, p_prev, zero_change: str = "infinite"):
     """Relative quantity change over relative price change between two lines.
 
-    An unchanged price gives an infinite step signed like the quantity change;
-    no change at all, or a previous price of 0, gives no step (NULL).
+    An unchanged price gives an infinite step signed like the quantity change
+    (``zero_change='infinite'``, as the reference computes it) or no step
+    (``'skip'``); no change at all, or a previous price of 0, gives no step.
     """
+    if zero_change not in ("infinite", "skip"):
+        raise ValueError(f"unknown zero_change {zero_change!r}")
     dq = F.try_divide(q, q_prev) - 1
     dp = F.try_divide(p, p_prev) - 1
     return (
         F.when(dp.isNull() | dq.isNull(), F.lit(None).cast("double"))
-        .when((dp == 0) & (dq == 0), F.lit(None).cast("double"))
+        .when((dp == 0) & ((dq == 0) | F.lit(zero_change == "skip")), F.lit(None).cast("double"))
         .when((dp == 0) & (dq > 0), F.lit(INF))
         .when(dp == 0, F.lit(-INF))
         .otherwise(dq / dp)
     )
 
 
-def elasticity_steps(lines: DataFrame) -> DataFrame:
+def elasticity_steps(lines: DataFrame, zero_change: str = "infinite") -> DataFrame:
     """``sku_id, step`` for every pair of consecutive priced, dated lines of a SKU.
 
     Lines are ordered by day, order id, quantity and GMV. Pairs inside one
@@ -58,7 +61,7 @@ def elasticity_steps(lines: DataFrame) -> DataFrame:
     ).where(F.col("p").isNotNull())
     within = Window.partitionBy("sku_id", "order_date").orderBy("order_id", "q", "placed_gmv")
     inner = priced.select(
-        "sku_id", _step(F.col("q"), F.col("p"), F.lag("q").over(within), F.lag("p").over(within)).alias("step")
+        "sku_id", _step(F.col("q"), F.col("p"), F.lag("q").over(within), F.lag("p").over(within), zero_change).alias("step")
     )
     key = F.struct("order_id", "q", "placed_gmv")
     days = priced.groupBy("sku_id", "order_date").agg(
@@ -67,18 +70,18 @@ def elasticity_steps(lines: DataFrame) -> DataFrame:
     across = Window.partitionBy("sku_id").orderBy("order_date")
     prev = F.lag("_last").over(across)
     edges = days.select(
-        "sku_id", _step(F.col("_first.q"), F.col("_first.p"), prev["q"], prev["p"]).alias("step")
+        "sku_id", _step(F.col("_first.q"), F.col("_first.p"), prev["q"], prev["p"], zero_change).alias("step")
     )
     return inner.unionByName(edges).where(F.col("step").isNotNull())
 
 
-def price_elasticity(lines: DataFrame) -> DataFrame:
+def price_elasticity(lines: DataFrame, zero_change: str = "infinite") -> DataFrame:
     """Mean elasticity step per SKU, with its mean unit price and units.
 
     NULL without steps or when both infinities occur; an infinity when only
     one sign of infinity occurs.
     """
-    steps = elasticity_steps(lines).groupBy("sku_id").agg(
+    steps = elasticity_steps(lines, zero_change).groupBy("sku_id").agg(
         F.bool_or(F.col("step") == INF).alias("_pos"),
         F.bool_or(F.col("step") == -INF).alias("_neg"),
         F.avg(F.when(F.abs(F.col("step")) < INF, F.col("step"))).alias("_mean"),

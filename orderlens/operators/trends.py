@@ -145,25 +145,34 @@ def carried_order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
-def daily_aov(lines: DataFrame, window: int = 7) -> DataFrame:
+def _weighted(carried: DataFrame, weight: str, period: list[str]) -> DataFrame:
+    """Carried totals as lines (``weight='line'``, the reference's weighting) or
+    once per order and period (``weight='order'``)."""
+    if weight == "line":
+        return carried
+    if weight == "order":
+        return carried.select("order_id", *period, "order_total").dropDuplicates(["order_id", *period])
+    raise ValueError(f"unknown weight {weight!r}")
+
+
+def daily_aov(lines: DataFrame, window: int = 7, weight: str = "line") -> DataFrame:
     """Mean carried order total per order day (orders weigh by their line
-    count), with a trailing mean over ``window`` days."""
-    d = _dated(carried_order_totals(lines)).groupBy("order_date").agg(F.avg("order_total").alias("aov"))
+    count unless ``weight='order'``), with a trailing mean over ``window`` days."""
+    c = _weighted(_dated(carried_order_totals(lines)), weight, ["order_date"])
+    d = c.groupBy("order_date").agg(F.avg("order_total").alias("aov"))
     return d.select("order_date", "aov", _trailing_mean("aov", "order_date", window).alias("aov_ma"))
 
 
-def aov_by_month_of_year(lines: DataFrame) -> DataFrame:
+def aov_by_month_of_year(lines: DataFrame, weight: str = "line") -> DataFrame:
     """Mean carried order total per month number, all years pooled."""
-    return _dated(carried_order_totals(lines)).groupBy(
-        F.month("order_date").cast("int").alias("month_of_year")
-    ).agg(F.avg("order_total").alias("aov"))
+    c = _dated(carried_order_totals(lines)).withColumn("month_of_year", F.month("order_date").cast("int"))
+    return _weighted(c, weight, ["month_of_year"]).groupBy("month_of_year").agg(F.avg("order_total").alias("aov"))
 
 
-def yearly_aov(lines: DataFrame) -> DataFrame:
+def yearly_aov(lines: DataFrame, weight: str = "line") -> DataFrame:
     """Mean carried order total per calendar year."""
-    return _dated(carried_order_totals(lines)).groupBy(F.year("order_date").cast("int").alias("year")).agg(
-        F.avg("order_total").alias("aov")
-    )
+    c = _dated(carried_order_totals(lines)).withColumn("year", F.year("order_date").cast("int"))
+    return _weighted(c, weight, ["year"]).groupBy("year").agg(F.avg("order_total").alias("aov"))
 
 
 def aov_summary(lines: DataFrame) -> DataFrame:

@@ -110,3 +110,14 @@ def test_elasticity_and_correlation(lines):
     c = {(x["sku_a"], x["sku_b"]): x["corr"] for x in correlations.sku_correlation(lines).collect()}
     assert c[("a", "b")] == pytest.approx(0.0, abs=1e-12)
     assert c[("a", "c")] == pytest.approx(-0.358610, abs=1e-6)
+
+
+def test_variants_of_documented_defects(lines):
+    pf = by(customers.purchase_frequency(lines, count="orders"), "user_id")
+    assert pf[1]["order_count"] == 3 and pf[5]["order_count"] == 1
+    skip = by(pricing.price_elasticity(lines, zero_change="skip"), "sku_id")
+    assert skip["b"]["elasticity"] == pytest.approx(-2.111111, abs=1e-6)
+    per_order = by(trends.yearly_aov(lines, weight="order"), "year")
+    assert per_order[2022]["aov"] == pytest.approx(625.0 / 4)
+    once = correlations.top_correlated_pairs(lines, 10, mirrored=False).collect()
+    assert len({(r["sku_a"], r["sku_b"]) for r in once}) == len(once) == 5
