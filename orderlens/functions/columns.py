@@ -23,10 +23,9 @@ def order_day(text: Column) -> Column:
     The text must match ``ORDER_DAY_PATTERN`` exactly and its first ten
     characters must be a real calendar date (so 2023-02-30 is NULL).
     """
-    return F.when(
-        text.rlike(ORDER_DAY_PATTERN),
-        F.try_to_date(F.substring(text, 1, 10), "yyyy-MM-dd"),
-    )
+    # After the pattern check the first ten characters are 'yyyy-MM-dd', so the
+    # fast string-to-date cast applies; it yields NULL for impossible dates.
+    return F.when(text.rlike(ORDER_DAY_PATTERN), F.substring(text, 1, 10).try_cast("date"))
 
 
 def nan_to_null(x: Column) -> Column:
@@ -80,6 +79,12 @@ def month_label(day: Column) -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def month_start(day: Column) -> Column:
+    """First day of the calendar month of a date (cheap to group on; format the
+    label with ``month_label`` after aggregating)."""
+    return F.trunc(day, "month")
+
+
 def week_start(day: Column) -> Column:
     """Monday of the Monday-to-Sunday week holding ``day``."""
     return F.date_trunc("week", day).cast("date")

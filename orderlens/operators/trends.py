@@ -16,6 +16,7 @@ from orderlens.functions.columns import (
     cents,
     money_sum,
     month_label,
+    month_start,
     safe_corr,
     week_label,
     week_start,
@@ -50,9 +51,8 @@ def weekly_sales(lines: DataFrame) -> DataFrame:
 
 def monthly_sales(lines: DataFrame) -> DataFrame:
     """GMV per calendar month 'yyyy-MM'."""
-    return _dated(lines).groupBy(month_label(F.col("order_date")).alias("month")).agg(
-        money_sum(F.col("placed_gmv")).alias("gmv")
-    )
+    m = _dated(lines).groupBy(month_start(F.col("order_date")).alias("_m")).agg(money_sum(F.col("placed_gmv")).alias("gmv"))
+    return m.select(month_label(F.col("_m")).alias("month"), "gmv")
 
 
 def _period_totals(lines: DataFrame) -> DataFrame:
@@ -188,9 +188,8 @@ def aov_sales_correlation(lines: DataFrame) -> DataFrame:
 
 def monthly_line_value(lines: DataFrame) -> DataFrame:
     """Mean line GMV per calendar month (the dashboard calls it order value)."""
-    return _dated(lines).groupBy(month_label(F.col("order_date")).alias("month")).agg(
-        F.avg("placed_gmv").alias("avg_line_gmv")
-    )
+    m = _dated(lines).groupBy(month_start(F.col("order_date")).alias("_m")).agg(F.avg("placed_gmv").alias("avg_line_gmv"))
+    return m.select(month_label(F.col("_m")).alias("month"), "avg_line_gmv")
 
 
 # ---- Reference SQL (DuckDB), used by the tests as independent statements ----
