@@ -51,7 +51,7 @@ def lines_with_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB), used by the tests as independent statements ----
+# ---- Independent SQL (DuckDB), used by the tests to state each result ----
 
 LINES_WITH_CATALOG_SQL = f"""WITH lines AS ({TYPED_LINES_SQL}),
 v AS (SELECT DISTINCT ON (sku_id, updated_at) * FROM sku_catalog),

@@ -79,7 +79,7 @@ def clv_tier_profile(lines: DataFrame) -> DataFrame:
     return describe(long, "value", by=["tier", "metric"]).select("tier", "metric", *SUMMARY_COLUMNS)
 
 
-# ---- Reference SQL (DuckDB), used by the tests as independent statements ----
+# ---- Independent SQL (DuckDB), used by the tests to state each result ----
 
 CUSTOMER_CLV_SQL = f"""WITH lines AS ({TYPED_LINES_SQL})
 SELECT user_id, coalesce(sum(placed_gmv), 0) AS total_revenue, avg(placed_gmv) AS aov, count(*) AS purchase_frequency,

@@ -28,8 +28,8 @@ def _customer_lines(lines: DataFrame) -> DataFrame:
 def customer_months(lines: DataFrame, revenue: str = "literal") -> DataFrame:
     """``user_id, m, first_m, cohort, period, gmv_cents`` per customer and active month.
 
-    ``revenue='literal'`` sums ``quantity * placed_gmv`` as the reference does
-    (the line total multiplied by quantity again); ``'gmv'`` sums the line total.
+    ``revenue='literal'`` (the default) sums ``quantity * placed_gmv``, the line
+    total multiplied by quantity again; ``'gmv'`` sums the line total.
     """
     if revenue == "literal":
         rev = F.col("quantity") * cents(F.col("placed_gmv"))
@@ -119,7 +119,7 @@ def cohort_period_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB), used by the tests as independent statements ----
+# ---- Independent SQL (DuckDB), used by the tests to state each result ----
 
 _LINES = f"WITH lines AS ({TYPED_LINES_SQL})"
 _ASSIGNED = f"""{_LINES},

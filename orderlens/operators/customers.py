@@ -25,8 +25,8 @@ def _customers(lines: DataFrame) -> DataFrame:
 
 
 def purchase_frequency(lines: DataFrame, count: str = "lines") -> DataFrame:
-    """Purchases per customer: lines with an order id (``count='lines'``, as the
-    reference counts them) or distinct orders (``count='orders'``)."""
+    """Purchases per customer: lines with an order id (``count='lines'``, the
+    default definition) or distinct orders (``count='orders'``)."""
     if count == "lines":
         agg = F.count("order_id")
     elif count == "orders":
@@ -286,7 +286,7 @@ def approx_rfm_scores(lines: DataFrame, q: int = 5, accuracy: int = 10000) -> Da
 def segment_of(r, f, m, rules: str = "literal"):
     """Named segment from scores; the first rule that holds wins.
 
-    ``rules='literal'`` applies the rules as the reference wrote them, where a
+    ``rules='literal'`` applies the rules exactly as written, where a
     low R (long ago) reaches 'Champion'; ``'recent_is_high'`` applies them to
     ``6 - R`` instead.
     """
@@ -340,7 +340,7 @@ def churn_rate(lines: DataFrame, days: int = 90) -> DataFrame:
     return rfm.agg(churn.alias("churn_pct")).select("churn_pct", (100.0 - F.col("churn_pct")).alias("active_pct"))
 
 
-# ---- Reference SQL (DuckDB), used by the tests as independent statements ----
+# ---- Independent SQL (DuckDB), used by the tests to state each result ----
 
 _LINES = f"WITH lines AS ({TYPED_LINES_SQL})"
 

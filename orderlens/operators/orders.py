@@ -6,7 +6,7 @@ few dozen lines, so the key never skews). Per-line facts about an order use a
 window partitioned by ``order_id``: one shuffle, no join back.
 
 "Multi-item" means more than one *unit* in ``single_vs_multi_unit`` and more
-than one *distinct SKU* everywhere else, as in the reference.
+than one *distinct SKU* everywhere else; both meanings are kept on purpose.
 """
 
 from __future__ import annotations
@@ -188,7 +188,7 @@ def sku_diversity_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB), used by the tests as independent statements ----
+# ---- Independent SQL (DuckDB), used by the tests to state each result ----
 
 _LINES = f"WITH lines AS ({TYPED_LINES_SQL})"
 _ORDERS = f"""{_LINES},

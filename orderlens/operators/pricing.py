@@ -26,7 +26,7 @@ def _step(q, p, q_prev, p_prev, zero_change: str = "infinite"):
     """Relative quantity change over relative price change between two lines.
 
     An unchanged price gives an infinite step signed like the quantity change
-    (``zero_change='infinite'``, as the reference computes it) or no step
+    (``zero_change='infinite'``, the default definition) or no step
     (``'skip'``); no change at all, or a previous price of 0, gives no step.
     """
     if zero_change not in ("infinite", "skip"):
@@ -128,7 +128,7 @@ def price_opportunities(lines: DataFrame) -> DataFrame:
     return e.select("sku_id", "elasticity", label.alias("opportunity"))
 
 
-# ---- Reference SQL (DuckDB), used by the tests as independent statements ----
+# ---- Independent SQL (DuckDB), used by the tests to state each result ----
 
 _LINES = f"WITH lines AS ({TYPED_LINES_SQL})"
 

@@ -69,7 +69,7 @@ def site_region_sales(lines: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
-# ---- Reference SQL (DuckDB), used by the tests as independent statements ----
+# ---- Independent SQL (DuckDB), used by the tests to state each result ----
 
 _LINES = f"WITH lines AS ({TYPED_LINES_SQL})"
 

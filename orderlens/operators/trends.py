@@ -146,7 +146,7 @@ def carried_order_totals(lines: DataFrame) -> DataFrame:
 
 
 def _weighted(carried: DataFrame, weight: str, period: list[str]) -> DataFrame:
-    """Carried totals as lines (``weight='line'``, the reference's weighting) or
+    """Carried totals as lines (``weight='line'``, the default weighting) or
     once per order and period (``weight='order'``)."""
     if weight == "line":
         return carried
@@ -192,7 +192,7 @@ def monthly_line_value(lines: DataFrame) -> DataFrame:
     return m.select(month_label(F.col("_m")).alias("month"), "avg_line_gmv")
 
 
-# ---- Reference SQL (DuckDB), used by the tests as independent statements ----
+# ---- Independent SQL (DuckDB), used by the tests to state each result ----
 
 _LINES = f"WITH lines AS ({TYPED_LINES_SQL})"
 

@@ -106,7 +106,7 @@ def load_order_lines(raw: DataFrame, clean_path: str, quarantine_path: str) -> D
     return clean.select(*TYPED_COLUMNS, "raw_order_date", "date_ok")
 
 
-# Reference SQL (DuckDB) for the typed order lines, used by tests to state
+# Independent SQL (DuckDB) for the typed order lines, used by tests to state
 # independently what each query returns. The order-day rule is the same
 # pattern and calendar check as ``order_day``.
 TYPED_LINES_SQL = """

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_dir
-from csv_reference import parse
+from csv_python import parse
 from orderlens.sources.csv_exports import read_export_lines, split_exports
 
 

@@ -1,4 +1,4 @@
-"""Every analysis with a reference SQL statement matches DuckDB on the same tables.
+"""Every analysis with an independent SQL statement matches DuckDB on the same tables.
 
 The ``odd`` tables hold nulls, repeated rows, repeated keys and junk values;
 ``sf0.001`` is a clean small sample.
@@ -62,7 +62,7 @@ def inputs(spark):
 
 
 @pytest.mark.parametrize("module,name", PARAMS, ids=[n for _, n in PARAMS])
-def test_matches_reference_sql(inputs, module, name):
+def test_matches_independent_sql(inputs, module, name):
     mod = importlib.import_module(f"orderlens.operators.{module}")
     for folder in ("odd",) if name not in ("rfm_scores", "abc_classes", "price_elasticity") else ("odd", "sf0.001"):
         lines, raw, con = inputs[folder]
