@@ -77,7 +77,12 @@ def split_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
         lines.where(F.col("line_no") > 1)
         .join(headers, "file_name")
         .where((F.col("_text") != "") & (F.lower(F.col("_text")) != F.col("_header_text")))
-        .withColumn("_fields", F.transform(F.split(F.col("_text"), FIELD_SEPARATOR, -1), _unquote))
+        .withColumn(
+            "_fields",
+            # Only lines holding a quote need the quote-aware (slower) separator.
+            F.when(F.instr(F.col("_text"), '"') > 0, F.transform(F.split(F.col("_text"), FIELD_SEPARATOR, -1), _unquote))
+            .otherwise(F.split(F.col("_text"), ",", -1)),
+        )
     )
     ok = F.size("_fields") == F.size("_header")
     malformed = data.where(~ok).select("file_name", "line_no", "line")
