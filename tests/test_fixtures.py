@@ -121,3 +121,17 @@ def test_variants_of_documented_defects(lines):
     assert per_order[2022]["aov"] == pytest.approx(625.0 / 4)
     once = correlations.top_correlated_pairs(lines, 10, mirrored=False).collect()
     assert len({(r["sku_a"], r["sku_b"]) for r in once}) == len(once) == 5
+
+
+def test_sku_growth_fills_gaps_forward(spark):
+    # Made-up yearly sales of one SKU: none, 10, none, 20, none (plus another SKU
+    # selling every year, so all five years exist in the table).
+    def row(i, year, sku, gmv):
+        return (i, 1, f"{year}-06-01", sku, 1, gmv, "w", datetime(2025, 1, 1, 0, 0, i % 60))
+
+    data = [row(1, 2021, "z", 1.0), row(2, 2022, "g", 10.0), row(3, 2022, "z", 1.0), row(4, 2023, "z", 1.0),
+            row(5, 2024, "g", 20.0), row(6, 2024, "z", 1.0), row(7, 2025, "z", 1.0)]
+    df = type_lines(spark.createDataFrame(data, RAW_SCHEMA))
+    got = {r["sku_id"]: r["avg_growth"] for r in skus.sku_growth(df).collect()}
+    assert got["g"] == pytest.approx(1 / 3) and got["z"] == pytest.approx(0.0)
+    assert "g" not in {r["sku_id"] for r in skus.sku_growth(df, fill=None).collect()}
