@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # and a time of day 'HH:mm:ss'. Anything else (leading spaces, other layouts,
 # junk words) is not a date.
 ORDER_DAY_PATTERN = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?$"
+    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?\z"
 )
 
 

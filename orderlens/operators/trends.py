@@ -175,6 +175,23 @@ def yearly_aov(lines: DataFrame, weight: str = "line") -> DataFrame:
     return _weighted(c, weight, ["year"]).groupBy("year").agg(F.avg("order_total").alias("aov"))
 
 
+def aov_per_order(lines: DataFrame) -> DataFrame:
+    """Mean order total per day, month of the year and year, each order counted
+    once in every period it has a dated line in: ``grain, period, aov, n_orders``.
+
+    Orders are summed and paired with their few periods before they meet, so no
+    line is shuffled with its order's total.
+    """
+    known = lines.where(F.col("order_id").isNotNull())
+    totals = known.groupBy("order_id").agg(F.coalesce(F.sum(cents(F.col("placed_gmv"))), F.lit(0)).alias("_c"))
+    formats = {"day": "yyyy-MM-dd", "month_of_year": "MM", "year": "yyyy"}
+    periods = [F.struct(F.lit(g).alias("grain"), F.date_format("order_date", f).alias("period")) for g, f in formats.items()]
+    days = _dated(known).select("order_id", "order_date").distinct()
+    seen = days.select("order_id", F.inline(F.array(*periods))).distinct()
+    aov = F.sum("_c").cast("double") / F.count(F.lit(1)) / 100.0
+    return seen.join(totals, "order_id").groupBy("grain", "period").agg(aov.alias("aov"), F.count(F.lit(1)).alias("n_orders"))
+
+
 def aov_summary(lines: DataFrame) -> DataFrame:
     """Summary statistics of the carried order total over all lines with an order id."""
     return describe(carried_order_totals(lines), "order_total")

@@ -473,8 +473,9 @@ def lines_with_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- Streams -----------------------------------------------------------------
 
 
-def _stream(spark: SparkSession, data_dir: str, job: str, derived: dict) -> str:
-    out = run_dir(spark, job)
+def _stream(spark: SparkSession, data_dir: str, job: str, derived: dict, store: str | None) -> str:
+    """Ingest what is new since the last run over ``store``; without one, start a new store."""
+    out = store or run_dir(spark, job)
     query = ingest.run_stream(
         ingest.order_line_stream(spark, ingest.order_lines_source(data_dir)), f"{out}/store", f"{out}/checkpoint", derived
     )
@@ -482,19 +483,59 @@ def _stream(spark: SparkSession, data_dir: str, job: str, derived: dict) -> str:
     return out
 
 
-def stream_order_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_lines_ingest(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the order lines into a clean table of distinct rows."""
-    out = _stream(spark, data_dir, "stream_order_lines_ingest", {})
+    out = _stream(spark, data_dir, "stream_order_lines_ingest", {}, store)
     return ingest.kept_lines(spark, f"{out}/store")
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the order lines and keep GMV, lines and units per day and warehouse."""
-    out = _stream(spark, data_dir, "stream_daily_sales", {"daily_sales": ingest.daily_sales_delta})
+    out = _stream(spark, data_dir, "stream_daily_sales", {"daily_sales": ingest.daily_sales_delta}, store)
     return ingest.merged_daily_sales(spark, f"{out}/store")
 
 
-def incremental_customer_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_customer_rfm(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the order lines and keep each customer's last day, lines and spend."""
-    out = _stream(spark, data_dir, "incremental_customer_rfm", {"customers": ingest.customer_delta})
-    return ingest.compact(spark, ingest.merged_customers(spark, f"{out}/store"), f"{out}/customers_merged")
+    out = _stream(spark, data_dir, "incremental_customer_rfm", {"customers": ingest.customer_delta}, store)
+    return ingest.merged_customers(spark, f"{out}/store")
+
+
+# ---- Other definitions of the same measures ------------------------------------
+
+
+def purchase_frequency_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct orders of each customer, however many lines they have."""
+    return customers.purchase_frequency(read_lines(spark, data_dir), count="orders")
+
+
+def aov_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average order value by day, month of the year and year, every order weighing the same."""
+    return trends.aov_per_order(read_lines(spark, data_dir))
+
+
+def rfm_segments_recent_high(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named segments in which recent buyers are the champions."""
+    return customers.rfm_segments(read_lines(spark, data_dir), rules="recent_is_high")
+
+
+def cohort_gmv_line_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per cohort and period that adds up to the value of all lines."""
+    return cohorts.cohort_gmv(read_lines(spark, data_dir), revenue="gmv")
+
+
+def sku_seasonality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Strength of the twelve-month pattern of every SKU."""
+    return skus.seasonal_strength(read_lines(spark, data_dir))
+
+
+def order_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines without a readable date, with the original text, to repair them."""
+    typed = read_lines(spark, data_dir).where(F.col("order_date").isNull())
+    names = ["order_id", "user_id", "raw_order_date", "sku_id", "quantity", "placed_gmv", "warehouse_name", "exported_at"]
+    return typed.select(*names)
+
+
+def export_lines_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed lines of the raw export files, to repair them."""
+    return csv_exports.split_exports(csv_exports.read_export_lines(spark, data_dir))[1]

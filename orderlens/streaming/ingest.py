@@ -10,17 +10,19 @@ Each micro-batch (``foreachBatch``) goes through ``apply_batch``:
    so month pruning and Parquet row-group statistics skip everything else.
    The check costs the size of those days, not of the history, and it holds
    whatever order the rows arrive in.
-2. The new rows are written to ``rows/batch=<id>``; every derived table writes
-   its contribution to ``<name>/batch=<id>``.
-
-A folder is complete once Spark's job commit has written ``_SUCCESS`` in it.
-When a restarted query replays a batch id, finished folders are reused, not
-recomputed, so no row is lost or counted twice. Tables are read by merging
-their batch folders (sums, counts and maxima are order independent).
+2. The new rows are written to ``rows/batch=<id>/attempt=<name>``; every derived
+   table writes its contribution to a folder of the same form.
+
+A finished attempt is entered in ``commits``, and only entered attempts are ever
+read. When a restarted query replays a batch id, its entered attempt is reused,
+and one that was broken off is left where it is and written anew beside it, so no
+row is lost or counted twice. Tables are read by merging their batches (sums,
+counts and maxima are order independent).
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -35,22 +37,43 @@ ROWS = "rows"
 BATCH_ROWS_SCHEMA = T.StructType(
     RAW_SCHEMA.fields + [T.StructField("export_day", T.DateType()), T.StructField("export_month", T.StringType())]
 )
-KEPT_SCHEMA = T.StructType(BATCH_ROWS_SCHEMA.fields + [T.StructField("batch", T.LongType())])
+BATCH_COLUMNS = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
 
 
-def _done(spark: SparkSession, folder: str) -> bool:
+def _attempts(spark: SparkSession, store: str, name: str) -> DataFrame | None:
+    """The entered attempt of each batch of a table, one row per batch; None before the first."""
     try:
-        spark.read.text(f"{folder}/_SUCCESS")
-        return True
+        entered = spark.read.schema("batch long, attempt string").parquet(f"{store}/commits/{name}")
     except AnalysisException:
-        return False
+        return None
+    return entered.groupBy("batch").agg(F.min("attempt").alias("attempt"))
 
 
-def _read(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame | None:
-    try:
-        return spark.read.schema(schema).parquet(folder)
-    except AnalysisException:
+def stored(spark: SparkSession, store: str, name: str) -> DataFrame | None:
+    """All finished batches of a table, with columns ``batch`` and ``attempt``; None before the first."""
+    attempts = _attempts(spark, store, name)
+    if attempts is None:
         return None
+    reader = spark.read.schema(T.StructType(BATCH_ROWS_SCHEMA.fields + BATCH_COLUMNS)) if name == ROWS else spark.read
+    kept = reader.parquet(f"{store}/{name}")
+    kept = kept.withColumn("batch", F.col("batch").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
+    return kept.join(attempts, ["batch", "attempt"], "left_semi")
+
+
+def write_once(
+    spark: SparkSession, store: str, name: str, batch_id: int, build: Callable[[], DataFrame], by: str | None = None
+) -> str:
+    """Write and enter this batch's part of a table, unless an earlier run has done so; return its folder."""
+    entered = _attempts(spark, store, name)
+    found = entered.where(F.col("batch") == batch_id).first() if entered is not None else None
+    attempt = found["attempt"] if found else f"a{uuid.uuid4().hex}"
+    target = f"{store}/{name}/batch={batch_id}/attempt={attempt}"
+    if not found:
+        rows = build()
+        (rows.write.partitionBy(by) if by else rows.write).parquet(target)
+        entry = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt"))
+        entry.write.mode("append").parquet(f"{store}/commits/{name}")
+    return target
 
 
 def _same_row(a: DataFrame, b: DataFrame) -> Column:
@@ -59,16 +82,16 @@ def _same_row(a: DataFrame, b: DataFrame) -> Column:
 
 def new_rows(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Rows of ``batch`` not yet kept in ``store`` (exact full-row repeats dropped),
-    with their ``export_day``; written to ``store/rows/batch=<id>`` once."""
-    target = f"{store}/{ROWS}/batch={batch_id}"
-    if not _done(spark, target):
+    with their ``export_day``; written once."""
+
+    def build() -> DataFrame:
         rows = (
             batch.select(*RAW_COLUMNS)
             .dropDuplicates(RAW_COLUMNS)
             .withColumn("export_day", F.to_date("exported_at"))
             .withColumn("export_month", F.date_format("exported_at", "yyyy-MM"))
         )
-        kept = _read(spark, f"{store}/{ROWS}", KEPT_SCHEMA)
+        kept = stored(spark, store, ROWS)
         if kept is not None:
             # Only the export days of this batch can hold its repeats.
             days = [r[0] for r in rows.select("export_day").distinct().collect()]
@@ -77,14 +100,11 @@ def new_rows(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -
                 (F.col("batch") != batch_id) & F.col("export_month").isin(months) & F.col("export_day").isin(days)
             )
             rows = rows.alias("a").join(earlier.alias("b"), _same_row(rows, earlier), "left_anti")
-        # One writer per export month; rows sorted by day give tight row-group statistics.
-        (
-            rows.repartition("export_month")
-            .sortWithinPartitions("export_day")
-            .write.mode("errorifexists")
-            .partitionBy("export_month")
-            .parquet(target)
-        )
+        # Months are kept together as far as task sizes allow; a large month goes to several
+        # writers. Rows sorted by day give tight row-group statistics.
+        return rows.hint("rebalance", "export_month").sortWithinPartitions("export_month", "export_day")
+
+    target = write_once(spark, store, ROWS, batch_id, build, by="export_month")
     return spark.read.schema(BATCH_ROWS_SCHEMA).parquet(target)
 
 
@@ -94,9 +114,7 @@ def apply_batch(
     """Keep the new rows of one micro-batch and write each derived contribution."""
     fresh = new_rows(spark, store, batch, batch_id)
     for name, build in derived.items():
-        target = f"{store}/{name}/batch={batch_id}"
-        if not _done(spark, target):
-            build(fresh).write.mode("errorifexists").parquet(target)
+        write_once(spark, store, name, batch_id, lambda build=build: build(fresh))
 
 
 def run_stream(
@@ -119,9 +137,9 @@ def run_stream(
     return writer.start()
 
 
-def order_line_stream(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+def order_line_stream(spark: SparkSession, source: str, files_per_batch: int = 1000) -> DataFrame:
     """Raw order lines as a stream from Parquet files under ``source`` (a file,
-    folder or glob), oldest files first, a few files per micro-batch."""
+    folder or glob), oldest files first, many files per micro-batch."""
     return (
         spark.readStream.schema(RAW_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -132,7 +150,7 @@ def order_line_stream(spark: SparkSession, source: str, files_per_batch: int = 1
 
 def kept_lines(spark: SparkSession, store: str) -> DataFrame:
     """All kept rows, typed: one row per distinct raw row seen."""
-    rows = spark.read.schema(KEPT_SCHEMA).parquet(f"{store}/{ROWS}").select(*RAW_COLUMNS)
+    rows = stored(spark, store, ROWS).select(*RAW_COLUMNS)
     return type_lines(rows).drop("raw_order_date")
 
 
@@ -155,7 +173,7 @@ def daily_sales_delta(rows: DataFrame) -> DataFrame:
 
 def merged_daily_sales(spark: SparkSession, store: str) -> DataFrame:
     """GMV, lines and units per order day and warehouse over all batches so far."""
-    d = spark.read.parquet(f"{store}/daily_sales")
+    d = stored(spark, store, "daily_sales")
     return d.groupBy("order_date", "warehouse_name").agg(
         (F.sum("gmv_cents").cast("double") / 100.0).alias("gmv"),
         F.sum("n_lines").alias("n_lines"),
@@ -179,7 +197,7 @@ def customer_delta(rows: DataFrame) -> DataFrame:
 
 def merged_customers(spark: SparkSession, store: str) -> DataFrame:
     """The customer table: the merge of every batch's contribution."""
-    d = spark.read.parquet(f"{store}/customers")
+    d = stored(spark, store, "customers")
     return d.groupBy("user_id").agg(
         F.max("last_order_date").alias("last_order_date"),
         F.sum("n_lines").alias("n_lines"),
@@ -187,13 +205,8 @@ def merged_customers(spark: SparkSession, store: str) -> DataFrame:
     )
 
 
-def compact(spark: SparkSession, table: DataFrame, folder: str) -> DataFrame:
-    """Write a merged table once to ``folder`` and read it back."""
-    table.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
-
-
 def order_lines_source(data_dir: str) -> str:
-    """A glob naming the order-line table inside ``data_dir``, whether it is a
-    single Parquet file or a folder of them (a stream source needs a pattern)."""
-    return table_path(data_dir, "order_lines") + "*"
+    """A glob naming exactly the order-line table inside ``data_dir``, whether it is
+    a single Parquet file or a folder of them (a stream source needs a pattern)."""
+    path = table_path(data_dir, "order_lines")
+    return f"{path[:-1]}[{path[-1]}]"

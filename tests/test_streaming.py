@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from orderlens.plans import jobs
 from orderlens.sources import read_lines, read_raw_lines
 from orderlens.streaming import ingest
 
@@ -54,3 +56,31 @@ def test_restart_and_replay_equal_one_batch(spark):
         "n is null or n_lines is null or n != n_lines or not (d <=> last_order_date)"
     )
     assert bad.count() == 0
+
+
+def test_broken_off_writes_are_repeated_once(spark):
+    """A task fails while rows are written, another while a derived table is; the replay gives the one-batch result."""
+    raw = read_raw_lines(spark, data_dir("sf0.001"))
+    store = tempfile.mkdtemp(prefix="stream-")
+    fail = "if(quantity > 0, cast(raise_error('lost') as bigint), quantity)"
+    with pytest.raises(Exception, match="lost"):
+        ingest.apply_batch(spark, store, raw.withColumn("quantity", F.expr(fail)), 0, DERIVED)
+    broken = {**DERIVED, "customers": lambda rows: ingest.customer_delta(rows).withColumn("n_lines", F.expr("cast(raise_error('lost') as bigint)"))}
+    with pytest.raises(Exception, match="lost"):
+        ingest.apply_batch(spark, store, raw, 0, broken)
+    for _ in range(2):
+        ingest.apply_batch(spark, store, raw, 0, DERIVED)
+    ingest.apply_batch(spark, store, raw, 1, DERIVED)  # delivered again: nothing is new
+
+    once = tempfile.mkdtemp(prefix="stream-")
+    ingest.apply_batch(spark, once, raw, 0, DERIVED)
+    assert ingest.kept_lines(spark, store).count() == raw.dropDuplicates().count()
+    for merged in (ingest.merged_daily_sales, ingest.merged_customers):
+        rows = [sorted(map(tuple, merged(spark, s).collect()), key=str) for s in (store, once)]
+        assert rows[0] == rows[1] and rows[0]
+
+
+def test_jobs_go_on_from_a_store(spark):
+    store = tempfile.mkdtemp(prefix="stream-")
+    first = jobs.stream_daily_sales(spark, data_dir("sf0.001"), store).collect()
+    assert sorted(first, key=str) == sorted(jobs.stream_daily_sales(spark, data_dir("sf0.001"), store).collect(), key=str)
