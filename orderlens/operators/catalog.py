@@ -17,8 +17,8 @@ def lines_with_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     day. Versions become day intervals ``[from_day, to_day)``, where a version
     replaced on its own publication day gets an empty interval, so at most one
     interval holds any day. The as-of match is then an equi-join on ``sku_id``
-    with a range condition: a SKU has only a few versions, and a SKU that sits
-    on a large share of lines is split by adaptive skew-join handling.
+    with a range condition; a SKU has only a few versions. The lines of one SKU may
+    meet in one task.
     """
     v = catalog_versions(catalog)
     w = Window.partitionBy("sku_id").orderBy("updated_at")

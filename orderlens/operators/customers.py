@@ -3,9 +3,9 @@ retention and churn.
 
 Every function takes typed order lines (``orderlens.sources.read_lines``) and
 returns a lazy DataFrame. Customers are the distinct non-NULL ``user_id``
-values. One customer aggregate feeds everything, and the few global values
-(latest order day, quantile edges, means) are one-row frames joined by
-broadcast, never collected to the driver.
+values. One customer aggregate feeds everything. The latest order day and means
+are one-row frames joined by broadcast; the few quantile edges are read by the
+driver.
 """
 
 from __future__ import annotations
@@ -88,8 +88,7 @@ def rfm_table(lines: DataFrame, count: str = "lines") -> DataFrame:
 def rfm_lines(lines: DataFrame) -> DataFrame:
     """Each customer line with its customer's RFM values and value per item.
 
-    A shuffle join on ``user_id``; a customer holding a large share of lines is
-    split by adaptive skew-join handling rather than landing in one task.
+    A shuffle join on ``user_id``: the lines of one customer may meet in one task.
     """
     rfm = rfm_table(lines)
     return (
