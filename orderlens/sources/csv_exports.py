@@ -66,7 +66,8 @@ def _whole(text):
 
 def split_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(rows, malformed)``: typed rows of well-formed data lines, and the
-    malformed lines with ``file_name, line_no, line``."""
+    malformed lines with ``file_name, line_no, line``. Without a header, all lines
+    of a file are malformed."""
     lines = exports.select("file_name", "line_no", "line", _clean(F.col("line")).alias("_text"))
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name",
@@ -75,8 +76,8 @@ def split_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     data = (
         lines.where(F.col("line_no") > 1)
-        .join(headers, "file_name")
-        .where((F.col("_text") != "") & (F.lower(F.col("_text")) != F.col("_header_text")))
+        .join(headers, "file_name", "left")
+        .where((F.col("_text") != "") & ~F.lower(F.col("_text")).eqNullSafe(F.col("_header_text")))
         .withColumn(
             "_fields",
             # Only lines holding a quote need the quote-aware (slower) separator.
@@ -84,7 +85,7 @@ def split_exports(exports: DataFrame) -> tuple[DataFrame, DataFrame]:
             .otherwise(F.split(F.col("_text"), ",", -1)),
         )
     )
-    ok = F.size("_fields") == F.size("_header")
+    ok = F.col("_header").isNotNull() & (F.size("_fields") == F.size("_header"))
     malformed = data.where(~ok).select("file_name", "line_no", "line")
 
     def field(name: str):

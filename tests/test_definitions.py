@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 from orderlens.operators import baskets, cohorts, correlations, customers, profile, trends
+from orderlens.sources import csv_exports
 from orderlens.sources.order_lines import RAW_COLUMNS, RAW_SCHEMA, type_lines
 
 # order, customer, day, SKU, units, value
@@ -63,3 +64,9 @@ def test_leader_without_dated_lines_keeps_its_rows(lines):
 def test_rules_of_an_empty_table(lines):
     sets = baskets.frequent_itemsets(baskets.order_baskets(lines.limit(0)))
     assert baskets.association_rules(sets).count() == 0
+
+
+def test_lines_of_a_file_without_header_are_malformed(spark):
+    made_up = [("a", 1, "order_id,sku_id"), ("a", 2, "1,x"), ("a", 3, "1"), ("b", 2, "1,x"), ("b", 3, "")]
+    good, malformed = csv_exports.split_exports(spark.createDataFrame(made_up, "file_name string, line_no long, line string"))
+    assert rows(malformed) == {("a", 3, "1"), ("b", 2, "1,x")} and good.count() == 1
