@@ -11,6 +11,7 @@ recomputing any part of the plan gives the same answer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +33,15 @@ def id_spread(key: Column, lo: int | None, hi: int | None, n_buckets: int = ID_B
     return F.floor((key.cast("decimal(38,0)") - F.lit(lo)) / F.lit(width)).cast("long")
 
 
+def text_spread(key: Column, lo: str | None, hi: str | None, n_chars: int = 3) -> Column:
+    """The beginning of ``key``: what all keys from ``lo`` to ``hi`` share and ``n_chars`` more characters.
+
+    It never decreases with ``key``; null keys come first.
+    """
+    shared = len(commonprefix([lo or "", hi or ""]))
+    return F.coalesce(F.substring(key, 1, shared + n_chars), F.lit(""))
+
+
 def global_positions(
     df: DataFrame,
     order: Sequence[Column],
@@ -45,18 +55,32 @@ def global_positions(
     ``buckets`` must be coarsenings of ``order``: if row a sorts before row b
     then a's bucket tuple is less than or equal to b's (ascending). Optionally
     adds ``running``, the sum of ``weight`` over this row and all before it.
-    The number of distinct bucket tuples must stay small (thousands to a few
-    million); each bucket's rows are ordered by a partitioned window.
+    Offsets are found in two levels: of the first buckets by one task, so their
+    number must stay small (up to a few million), and of the others within each
+    first bucket. Each bucket's rows are ordered by a partitioned window.
     """
     names = [f"_bk{i}" for i in range(len(buckets))]
     b = df.withColumns({n: c for n, c in zip(names, buckets)})
     w = F.lit(0) if weight is None else weight
     b = b.withColumn("_wt", w)
     stats = b.groupBy(*names).agg(F.count(F.lit(1)).alias("_bn"), F.sum("_wt").alias("_bw"))
-    ow = Window.partitionBy().orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
-    stats = stats.withColumn("_boff", F.coalesce(F.sum("_bn").over(ow), F.lit(0))).withColumn(
-        "_bwoff", F.coalesce(F.sum("_bw").over(ow), F.lit(0))
-    )
+    first, before = names[0], (Window.unboundedPreceding, -1)
+
+    def offsets(table: DataFrame, window) -> DataFrame:
+        return table.withColumns(
+            {f"{c}_off": F.coalesce(F.sum(c).over(window.rowsBetween(*before)), F.lit(0)) for c in ("_bn", "_bw")}
+        )
+
+    top = stats.groupBy(first).agg(F.sum("_bn").alias("_bn"), F.sum("_bw").alias("_bw"))
+    top = offsets(top, Window.partitionBy().orderBy(first))
+    if len(names) == 1:
+        stats = top.select(first, F.col("_bn_off").alias("_boff"), F.col("_bw_off").alias("_bwoff"))
+    else:
+        top = top.select(first, F.col("_bn_off").alias("_tn"), F.col("_bw_off").alias("_tw"))
+        inner = offsets(stats, Window.partitionBy(first).orderBy(*names[1:])).join(top, first)
+        stats = inner.select(
+            *names, (F.col("_tn") + F.col("_bn_off")).alias("_boff"), (F.col("_tw") + F.col("_bw_off")).alias("_bwoff")
+        )
     j = b.join(stats.select(*names, "_boff", "_bwoff"), names)
     iw = Window.partitionBy(*names).orderBy(*order)
     j = j.withColumn(position, F.col("_boff") + F.row_number().over(iw) - 1)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.joins import join_by_key
 from orderlens.sources.catalog import catalog_versions
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
@@ -16,27 +17,30 @@ def lines_with_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     The version in force is the latest one published on or before the order
     day. Versions become day intervals ``[from_day, to_day)``, where a version
     replaced on its own publication day gets an empty interval, so at most one
-    interval holds any day. The as-of match is then an equi-join on ``sku_id``
-    with a range condition; a SKU has only a few versions. The lines of one SKU may
-    meet in one task.
+    interval holds any day. A SKU has only a few versions: they are kept in one
+    row, which lines meet in a single join. A SKU on very many lines is joined
+    in several parts.
     """
-    v = catalog_versions(catalog)
     w = Window.partitionBy("sku_id").orderBy("updated_at")
-    iv = v.select(
-        F.col("sku_id").alias("_sku"),
-        F.to_date("updated_at").alias("_from"),
-        F.to_date(F.lead("updated_at").over(w)).alias("_to"),
-        "brand",
-        "category",
-        "list_price",
-    ).where(F.col("_to").isNull() | (F.col("_to") > F.col("_from")))
-    known = v.select(F.col("sku_id").alias("_known")).distinct()
-    cond = (
-        (F.col("sku_id") == F.col("_sku"))
-        & (F.col("order_date") >= F.col("_from"))
-        & (F.col("_to").isNull() | (F.col("order_date") < F.col("_to")))
+    versions = catalog_versions(catalog).select(
+        "sku_id",
+        F.struct(
+            F.to_date("updated_at").alias("from_day"),
+            F.to_date(F.lead("updated_at").over(w)).alias("to_day"),
+            "brand",
+            "category",
+            "list_price",
+        ).alias("_version"),
     )
-    j = lines.join(iv, cond, "left").join(known, F.col("sku_id") == F.col("_known"), "left")
+    versions = versions.groupBy("sku_id").agg(F.collect_list("_version").alias("_versions"))
+
+    def in_force(v):
+        return (F.col("order_date") >= v["from_day"]) & (v["to_day"].isNull() | (F.col("order_date") < v["to_day"]))
+
+    lines = lines.select("order_id", "user_id", "order_date", "sku_id", "quantity", "placed_gmv")
+    sizes = lines.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n"))
+    j = join_by_key(lines, versions, "sku_id", sizes, "left")
+    j = j.withColumn("_version", F.get(F.filter("_versions", in_force), F.lit(0)))
     return j.select(
         "order_id",
         "user_id",
@@ -44,10 +48,10 @@ def lines_with_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         "sku_id",
         "quantity",
         "placed_gmv",
-        "brand",
-        "category",
-        "list_price",
-        F.col("_known").isNotNull().alias("in_catalog"),
+        "_version.brand",
+        "_version.category",
+        "_version.list_price",
+        F.col("_versions").isNotNull().alias("in_catalog"),
     )
 
 

@@ -3,7 +3,8 @@ customers, retention and revenue per cohort cell.
 
 Cells are built from the customer-by-month grain (at most one row per
 customer and month), so a customer with very many lines costs no more than
-one with a few; only ``assign_cohorts``, which returns lines, joins back.
+one with a few; only ``assign_cohorts``, which returns lines, joins back, in
+several parts for such a customer.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import cents, month_index
+from orderlens.functions.joins import join_by_key
 from orderlens.functions.stats import SUMMARY_COLUMNS, describe
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
@@ -52,8 +54,11 @@ def customer_months(lines: DataFrame, revenue: str = "literal") -> DataFrame:
 
 def assign_cohorts(lines: DataFrame) -> DataFrame:
     """Dated customer lines with their cohort month and months since it."""
-    first = _customer_lines(lines).groupBy("user_id").agg(F.min(month_index(F.col("order_date"))).alias("_f"))
-    j = _customer_lines(lines).join(first, "user_id")
+    dated = _customer_lines(lines).select("order_id", "user_id", "order_date", "sku_id", "quantity", "placed_gmv")
+    first = dated.groupBy("user_id").agg(
+        F.min(month_index(F.col("order_date"))).alias("_f"), F.count(F.lit(1)).alias("n")
+    )
+    j = join_by_key(dated, first.select("user_id", "_f"), "user_id", first.select("user_id", "n"))
     return j.select(
         "order_id",
         "user_id",

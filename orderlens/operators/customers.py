@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import money_sum
+from orderlens.functions.joins import join_by_key
 from orderlens.functions.ordering import global_positions, id_spread
 from orderlens.functions.stats import bin_from_edges, quantile_bins, quantile_edges_by_column
 from orderlens.sources.order_lines import TYPED_LINES_SQL
@@ -88,13 +89,14 @@ def rfm_table(lines: DataFrame, count: str = "lines") -> DataFrame:
 def rfm_lines(lines: DataFrame) -> DataFrame:
     """Each customer line with its customer's RFM values and value per item.
 
-    A shuffle join on ``user_id``: the lines of one customer may meet in one task.
+    The lines of a customer with very many of them are joined in several parts.
     """
     rfm = rfm_table(lines)
+    bought = _customers(lines).select(
+        "order_id", "user_id", "order_date", "sku_id", "quantity", "placed_gmv", "warehouse_name"
+    )
     return (
-        _customers(lines)
-        .select("order_id", "user_id", "order_date", "sku_id", "quantity", "placed_gmv", "warehouse_name")
-        .join(rfm, "user_id")
+        join_by_key(bought, rfm, "user_id", rfm.select("user_id", F.col("frequency").alias("n")))
         .select(
             "order_id",
             "user_id",

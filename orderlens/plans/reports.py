@@ -10,6 +10,7 @@ one row per table: its name, row count and path.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -117,8 +118,11 @@ def dashboard_refresh(
     raw = read_raw_lines(spark, data_dir)
     lines = read_lines(spark, data_dir)
 
+    @cache
     def rules() -> DataFrame:
-        return baskets.sku_rules(lines, min_support=min_support)
+        path = f"{run_dir(spark, 'dashboard_rules')}/rules"
+        baskets.sku_rules(lines, min_support=min_support).write.parquet(path)
+        return spark.read.parquet(path)
 
     reports: dict[str, Report] = {
         "overview_preview": lambda: profile.preview_rows(raw),
