@@ -17,7 +17,7 @@ import pyarrow as pa
 BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 # Texts are hashed in slices of about this many bytes, which take 30 times as much memory.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 
 _random = np.random.default_rng(5)
 BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,9 @@ from orderlens.sources.workspace import run_dir
 # A table of this many short rows (some ids or numbers each) takes under
 # 100 MB in every executor; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+# Rows that Spark hands to Python at a time. Whole texts are long: Spark's usual
+# 10,000 rows of them are tens of megabytes, held several times over in each task.
+BATCH_ROWS = 1_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -17,6 +23,19 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Python functions of queries that run inside get at most ``BATCH_ROWS`` rows at a time."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    if not 0 < int(before) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def kept(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
@@ -24,7 +43,8 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    df.write.parquet(path)
+    with small_batches(spark):
+        df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
