@@ -37,10 +37,13 @@ def test_near_duplicates_match_all_pairs(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), c) for i, (s, c) in enumerate(zip(sets, component))}
 
 
-def test_regions_in_several_blocks_give_the_same_groups(spark, monkeypatch):
+@pytest.mark.parametrize("shingles", [10, 2_000_000])
+def test_large_regions_give_the_same_groups(spark, monkeypatch, shingles):
     base = made_up_text(7, 200).split()
-    texts = [" ".join(base[:k] + ["new"] + base[k + 1 :]) for k in range(0, 200, 9)] + [made_up_text(8, 50)]
+    texts = [" ".join(base[: 200 - k] + ["new"] + base[201 - k :]) for k in range(1, 200, 9)]
+    texts += [" ".join(base[:k]) for k in (170, 140)] + [made_up_text(8, 50)]
     monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 5)
+    monkeypatch.setattr(near_duplicates, "REGION_SHINGLES", shingles)
     found = near_duplicates.near_duplicate_groups(documents(spark, texts)).collect()
     assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < len(texts) - 1 else i for i in range(len(texts))}
 
