@@ -109,10 +109,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents in which no window of an item occurs."""
-    found = kept(find_windows(docs, benchmark, window).select("doc_id").distinct(), "leaky-documents")
+    """The documents in which no window of an item occurs.
+
+    Leaky documents are known by a hash of their text: ids may be missing or repeated.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = kept(find_windows(texts, benchmark, window).select("doc_id").distinct(), "leaky-documents")
     leaky = broadcast_if_small(found.withColumnRenamed("doc_id", "_leaky"))
-    return docs.join(leaky, F.col("doc_id").eqNullSafe(F.col("_leaky")), "left_anti")
+    return docs.join(leaky, F.xxhash64("text") == F.col("_leaky"), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,6 +55,18 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r.doc_id for r in left.collect()) == [0, 1, 2, 3, 5, 8, 9, 10, 11, 12, 13]
 
 
+def test_documents_without_own_ids_are_judged_by_their_texts(spark):
+    copied, leak = made_up_text(30, 60), made_up_text(31, 30)
+    rows = [(1, copied), (None, copied), (None, leak), (None, made_up_text(32, 60)), (None, None), (None, None)]
+    rows += [(2, copied), (2, made_up_text(33, 60)), (None, made_up_text(34, 60)), (None, made_up_text(34, 60))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = near_duplicates.without_near_duplicates(docs).collect()
+    assert Counter(map(tuple, left)) == Counter([rows[i] for i in (0, 2, 3, 4, 5, 7, 8)])
+    items = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    clean = decontamination.without_benchmark(docs, items).collect()
+    assert Counter(map(tuple, clean)) == Counter(rows[:2] + rows[3:])
+
+
 def test_repeated_passages_match_every_window(spark):
     texts = odd_texts() + ["x" + made_up_text(1, 120)[50:300] + "é tail"]
     data = [(t or "").encode() for t in texts]
