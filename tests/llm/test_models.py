@@ -40,6 +40,21 @@ def test_target_documents_score_lower(spark):
     assert domain_scores.score_documents(docs.limit(0), target).count() == 0
 
 
+def test_rare_words_tell_documents_apart(spark):
+    common = [f"w{i}" for i in range(1200)]
+    texts = [" ".join(common)] * 3 + ["about violins here"] * 2 + ["about turbines here"] * 2
+    target = spark.createDataFrame([(3,)], "doc_id long")
+    scores = {r.doc_id: r for r in domain_scores.score_documents(documents(spark, texts), target).collect()}
+    assert scores[4].difference < scores[6].difference - 0.01
+    words = [w for t in texts for w in t.split()]
+    pairs = [p for t in texts for p in zip(["", *t.split()], t.split())]
+    size, loss = len(set(words)), 0
+    for before, word in zip(["", "about", "turbines"], ["about", "turbines", "here"]):
+        smooth = 20 * (words.count(word) + 1) / (len(words) + size)
+        loss -= np.log((pairs.count((before, word)) + smooth) / (sum(b == before for b, _ in pairs) + 20)) / 3
+    assert scores[6].background_loss == pytest.approx(loss)
+
+
 def test_length_histogram_answers_every_limit(spark):
     lengths = [0, 0, 3, 5, 5, 9]
     histogram = token_lengths.length_histogram(spark.createDataFrame([(n,) for n in lengths], "n_tokens long"))
