@@ -1,11 +1,11 @@
 """Find personal data: exact patterns first, then more identifiers by the contexts these stand in.
 
 Emails, IP addresses, card and phone numbers are found by their form. They are
-the seeds of a bootstrap: the two words before an identifier are its lexical
-pattern. Patterns and instances make a graph. A pattern is as good as the share
+the seeds of a bootstrap: the words beside an identifier are its lexical
+patterns, one and two before it and two after it. Patterns and instances make a graph. A pattern is as good as the share
 of its instances that are known, an instance as good as its best patterns together.
-After a few rounds, number-like strings in the places of good patterns count as
-identifiers too, such as local phone numbers after "call me".
+After a few rounds, tokens with digits in the places of good patterns count as
+identifiers too, such as local phone numbers after "call me" or "Phone:".
 """
 
 from __future__ import annotations
@@ -30,10 +30,11 @@ EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
 IP = re.compile(r"[0-9]++(\.[0-9]+\.[0-9]+\.[0-9]+)?")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NUMBER = re.compile(r"[0-9][0-9A-Za-z().+/-]*[0-9]")
+# A whole token: letters that touch its first or last digit belong to it.
+TOKEN = re.compile(r"(?<![A-Za-z])[A-Za-z]*+[0-9](?:[0-9A-Za-z().+/-]*[0-9])?[A-Za-z]*")
 WORD = re.compile(r"[^\W\d_]+")
-# Number-like strings have this many digits; the two words before stand within so many characters.
-DIGITS, REACH = 6, 60
+# Shorter tokens are counts and years rather than identifiers; the words of a pattern stand within so many characters.
+LENGTH, REACH = 6, 60
 
 # A pattern counts if it has this many different instances and this share of them is known.
 INSTANCES, TRUSTED, ROUNDS = 5, 0.8, 3
@@ -69,25 +70,30 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     return [(start, end, KINDS[kind]) for start, end, kind in sorted(found, key=lambda s: (s[0], s[2]))]
 
 
-def other_numbers(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
-    """Number-like strings that no known span touches."""
+def other_tokens(text: str, known: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """Tokens with digits that no known span touches."""
     starts, ends = [a for a, _, _ in known], [0, *accumulate((b for _, b, _ in known), max)]
-    for m in NUMBER.finditer(text):
-        if m.end() - m.start() >= DIGITS and len(_digits(m[0])) >= DIGITS:
-            if ends[bisect_left(starts, m.end())] <= m.start():
-                yield m.start(), m.end()
+    for m in TOKEN.finditer(text):
+        if m.end() - m.start() >= LENGTH and ends[bisect_left(starts, m.end())] <= m.start():
+            yield m.start(), m.end()
 
 
-def context(text: str, start: int) -> str | None:
-    """The lexical pattern of a place: the two words before it, in lower case."""
-    words = WORD.findall(text[max(0, start - REACH) : start])[-2:]
-    return " ".join(words).lower() if len(words) == 2 else None
+def contexts(text: str, start: int, end: int) -> list[str]:
+    """The lexical patterns of a place, in lower case; ^ and $ are the start and the end of the text, _ is the place."""
+    before = WORD.findall(text[max(0, start - REACH) : start])[-2:]
+    after = WORD.findall(text[end : end + REACH])[:2]
+    found = [f"{before[-1]} _"] if before else []
+    if before and (len(before) == 2 or start <= REACH):
+        found.append(" ".join([*(before if len(before) == 2 else ["^", *before]), "_"]))
+    if after and (len(after) == 2 or end + REACH >= len(text)):
+        found.append(" ".join(["_", *(after if len(after) == 2 else [*after, "$"])]))
+    return [pattern.lower() for pattern in found]
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
-    """Per row: ``base`` spans, and ``places`` with a pattern: (start, end, pattern, instance, known)."""
+    """Per row: ``base`` spans, and ``places`` with patterns: (start, end, patterns, instance, known)."""
     span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string())])
-    place = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("pattern", pa.string()), ("instance", pa.string()), ("known", pa.bool_())])
+    place = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("patterns", pa.list_(pa.string())), ("instance", pa.string()), ("known", pa.bool_())])
 
     def scan(batches):
         for batch in batches:
@@ -96,9 +102,9 @@ def find_candidates(docs: DataFrame) -> DataFrame:
                 text = text or ""
                 spans = base_spans(text)
                 base.append([dict(start=a, end=b, kind=k) for a, b, k in spans])
-                spots = [(a, b, True) for a, b, _ in spans] + [(a, b, False) for a, b in other_numbers(text, spans)]
-                spots = [(a, b, context(text, a), text[a:b], known) for a, b, known in spots]
-                places.append([dict(zip(("start", "end", "pattern", "instance", "known"), s)) for s in spots if s[2]])
+                spots = [(a, b, True) for a, b, _ in spans] + [(a, b, False) for a, b in other_tokens(text, spans)]
+                spots = [(a, b, contexts(text, a, b), text[a:b], known) for a, b, known in spots]
+                places.append([dict(zip(("start", "end", "patterns", "instance", "known"), s)) for s in spots if s[2]])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("_text_id"), pa.array(base, pa.list_(span)), pa.array(places, pa.list_(place))],
                 ["doc_id", "text_id", "base", "places"],
@@ -107,7 +113,7 @@ def find_candidates(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.xxhash64("text").alias("_text_id")).mapInArrow(
         scan,
         "doc_id long, text_id long, base array<struct<start int, end int, kind string>>, "
-        "places array<struct<start int, end int, pattern string, instance string, known boolean>>",
+        "places array<struct<start int, end int, patterns array<string>, instance string, known boolean>>",
     )
 
 
@@ -139,7 +145,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     texts have no spans. Found spans never touch base ones.
     """
     scanned = kept(find_candidates(docs), "identifier-places")
-    places = scanned.select("text_id", F.inline("places"))
+    places = scanned.select("text_id", F.inline("places")).withColumn("pattern", F.explode("patterns")).drop("patterns")
     good = trusted_patterns(places)
     new = places.filter("not known").join(broadcast_if_small(good), "pattern")
     span = F.struct("start", "end", F.lit(FOUND).alias("kind"))

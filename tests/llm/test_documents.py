@@ -125,6 +125,15 @@ def test_contexts_find_more_identifiers(spark):
     assert masked[0].endswith("call me <phone> soon") and masked[14] is None and masked[15] == ""
 
 
+def test_short_labels_and_whole_tokens_are_found(spark):
+    # The numbers and the account below are made up for the test.
+    texts = [f"{made_up_text(i, 9)}. Phone: +1 555 010 20{i:02d}, {made_up_text(i + 50, 5)}" for i in range(12)]
+    texts += ["Phone: 555-0199", "odd words. Phone: 555-0198 x", "Phone: f3ef4d77ab", "order number 20240117 is late"]
+    masked = {r.doc_id: r.text for r in personal_data.without_personal_data(documents(spark, texts)).collect()}
+    assert [masked[i] for i in range(12, 16)] == ["Phone: <context>", "odd words. Phone: <context> x", "Phone: <context>", texts[15]]
+    assert list(personal_data.other_tokens("a" * 200_000 + " 1" + "(a" * 100_000, [])) == []
+
+
 def test_mix_reaches_targets(spark):
     docs = documents(spark, [made_up_text(i, 5 + i % 40) if i % 50 else None for i in range(900)])
     drawn = mixing.draw_copies(docs, mixing.n_words(F.col("text"))).collect()
