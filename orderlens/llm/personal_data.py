@@ -151,7 +151,7 @@ def personal_spans(docs: DataFrame) -> DataFrame:
     span = F.struct("start", "end", F.lit(FOUND).alias("kind"))
     found = kept(new.groupBy("text_id").agg(F.array_sort(F.collect_set(span)).alias("found")), "identifiers-found")
     none = F.array().cast("array<struct<start int, end int, kind string>>")
-    return scanned.join(broadcast_if_small(found), "text_id", "left").select(
+    return scanned.join(broadcast_if_small(found, array="found"), "text_id", "left").select(
         "doc_id", "text_id", "base", F.coalesce("found", none).alias("found")
     )
 
@@ -163,7 +163,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     A column ``n_chars`` is brought up to date. Null texts stay null.
     """
     found = personal_spans(docs).filter(F.size("found") > 0).select("text_id", "found").groupBy("text_id").agg(F.first("found").alias("_found"))
-    found = broadcast_if_small(kept(found.withColumnRenamed("text_id", "_text_id"), "identifiers"))
+    found = broadcast_if_small(kept(found.withColumnRenamed("text_id", "_text_id"), "identifiers"), array="_found")
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, found: pd.Series) -> pd.Series:

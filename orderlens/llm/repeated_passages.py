@@ -113,7 +113,7 @@ def _read_stretches(texts: DataFrame, wanted: DataFrame) -> DataFrame:
         names = ["gram", "stretch", "text_id", "first", "n", "data"]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    found = texts.join(broadcast_if_small(wanted), "text_id").select("text_id", "text", "wanted")
+    found = texts.join(broadcast_if_small(wanted, array="wanted"), "text_id").select("text_id", "text", "wanted")
     return found.mapInArrow(cut, "gram long, stretch long, text_id long, first int, n long, data binary")
 
 
@@ -217,7 +217,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(broadcast_if_small(spans), "text_id", "left").select("doc_id", "text", "spans")
+    joined = texts.join(broadcast_if_small(spans, array="spans"), "text_id", "left").select("doc_id", "text", "spans")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -48,7 +48,13 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast if its counted rows are few, else as it is."""
-    few = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if few else df
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS, array: str | None = None) -> DataFrame:
+    """``df`` marked for broadcast if its counted rows are few, else as it is.
+
+    Rows with an ``array`` column have no fixed width: each of its elements counts as a row too.
+    """
+    if array:
+        size = df.agg(F.sum(1 + F.greatest(F.size(array), F.lit(0)).cast("long"))).first()[0] or 0
+    else:
+        size = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if size <= max_rows else df

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 sys.path.insert(0, str(Path(__file__).parent))
 from rows import documents, made_up_text, odd_texts
 
-from orderlens.llm import decontamination, mixing, near_duplicates, personal_data, repeated_passages
+from orderlens.llm import decontamination, mixing, near_duplicates, personal_data, repeated_passages, tables
 
 
 def lowered(text):
@@ -82,6 +82,12 @@ def test_repeated_passages_match_every_window(spark):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+def test_long_arrays_are_not_broadcast(spark):
+    spans = spark.createDataFrame([(1, list(range(20))), (2, None)], "text_id long, spans array<int>")
+    assert tables.broadcast_if_small(spans, 21, array="spans") is spans
+    assert tables.broadcast_if_small(spans, 22, array="spans") is not spans
+
+
 def test_benchmark_windows_match_a_scan(spark):
     item, short = made_up_text(20, 25), made_up_text(21, 4)
     texts = [*odd_texts(), "intro " + " ".join(item.split()[3:15]).upper() + " end", f"{short}; {short}", made_up_text(20, 9)]
