@@ -11,21 +11,28 @@ passages have equal anchors at equal places. Anchors stand about every 76 bytes:
 2. Where stretches around one gram differ, they are read from the texts and
    their suffixes are sorted by the hash of 200 bytes, a difference of prefix
    hashes. Neighbours with equal hashes are compared byte by byte, and count as
-   repeated if they agree.
+   repeated if they agree. Where very many stretches differ around one gram, as at
+   the edge of a passage that many texts share, their passages are counted by a
+   128-bit digest over all tasks instead.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderlens.functions.joins import join_by_key
 from orderlens.llm.hashing import BASE, BYTE_VALUES, INVERSE, SLICE_BYTES, mixed, powers, slices
 from orderlens.llm.tables import broadcast_if_small, kept, read
 
 PASSAGE = 200
 GRAM = 50
+# Different stretches around one gram that a single task compares, about 3 MB.
+STRETCHES = 10_000
 # Low bits of a gram's sort key hold its place, so that the first of equal grams is the anchor.
 PLACE = np.uint64((1 << 28) - 1)
 
@@ -169,6 +176,26 @@ def _compare_stretches(parts: DataFrame) -> DataFrame:
     return parts.repartition("gram").sortWithinPartitions("gram").mapInArrow(compare, "text_id long, first int, last int")
 
 
+def _count_passages(parts: DataFrame) -> DataFrame:
+    """What ``_compare_stretches`` finds, for grams with more stretches than one task can hold."""
+
+    def digests(batches):
+        for batch in batches:
+            for text_id, first, n, data in zip(*(batch.column(c).to_pylist() for c in ("text_id", "first", "n", "data"))):
+                found = [blake2b(data[i : i + PASSAGE], digest_size=16).digest() for i in range(len(data) - PASSAGE + 1)]
+                size = len(found)
+                columns = [pa.array(found, pa.binary()), pa.array(np.full(size, text_id)), pa.array(np.arange(first, first + size, dtype=np.int32)), pa.array(np.full(size, n == 1))]
+                yield pa.RecordBatch.from_arrays(columns, ["passage", "text_id", "start", "single"])
+
+    starts = kept(parts.mapInArrow(digests, "passage binary, text_id long, start int, single boolean"), "passage-starts")
+    repeated = kept(starts.groupBy("passage").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "passages-repeated")
+    found = join_by_key(starts.filter("single"), repeated.select("passage"), "passage", repeated)
+    # Starts in a row make one run: their distance from their rank is the same.
+    run = F.col("start") - F.row_number().over(Window.partitionBy("text_id").orderBy("start"))
+    runs = found.withColumn("run", run).groupBy("text_id", "run").agg(F.min("start").alias("first"), F.max("start").alias("last"))
+    return runs.select("text_id", "first", "last")
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(text_id, spans): starts of repeated passages of each text, as an array of (first, last)."""
     gram, stretch = Window.partitionBy("gram"), Window.partitionBy("gram", "stretch")
@@ -180,8 +207,12 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         .withColumn("place", F.row_number().over(stretch.orderBy("text_id", "first")))
     )
     found = kept(found, "repeated-grams")
-    parts = _read_stretches(texts, found.filter("differ and place = 1"))
-    spans = found.filter("n > 1").select("text_id", "first", "last").union(_compare_stretches(parts))
+    wanted = found.filter("differ and place = 1")
+    many = kept(wanted.groupBy("gram").count().filter(F.col("count") > STRETCHES).select("gram"), "common-grams")
+    few = _read_stretches(texts, wanted.join(F.broadcast(many), "gram", "left_anti"))
+    spans = found.filter("n > 1").select("text_id", "first", "last").union(_compare_stretches(few))
+    if not many.isEmpty():
+        spans = spans.union(_count_passages(_read_stretches(texts, wanted.join(F.broadcast(many), "gram", "left_semi"))))
     return spans.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 

@@ -67,7 +67,9 @@ def test_documents_without_own_ids_are_judged_by_their_texts(spark):
     assert Counter(map(tuple, clean)) == Counter(rows[:2] + rows[3:])
 
 
-def test_repeated_passages_match_every_window(spark):
+@pytest.mark.parametrize("stretches", [1, 10_000])
+def test_repeated_passages_match_every_window(spark, monkeypatch, stretches):
+    monkeypatch.setattr(repeated_passages, "STRETCHES", stretches)
     texts = odd_texts() + ["x" + made_up_text(1, 120)[50:300] + "é tail"]
     data = [(t or "").encode() for t in texts]
     seen = Counter(b[i : i + 200] for b in data for i in range(len(b) - 199))
