@@ -48,6 +48,11 @@ def test_large_regions_give_the_same_groups(spark, monkeypatch, shingles):
     assert {r.doc_id: r.component_id for r in found} == {i: 0 if i < len(texts) - 1 else i for i in range(len(texts))}
 
 
+def test_blocks_hold_a_bounded_number_of_shingles(spark):
+    members = spark.range(1000).selectExpr("id % 2 as region", "if(id % 2 = 0, 20000L, 50L) as size")
+    assert [tuple(r) for r in near_duplicates.region_blocks(members).collect()] == [(0, 3)]
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, odd_texts())
     left = near_duplicates.without_near_duplicates(docs.union(docs.filter("doc_id = 12")))
