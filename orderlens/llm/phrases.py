@@ -12,6 +12,7 @@ extended.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
@@ -38,27 +39,36 @@ RANKING_PARTS = 256
 class PhraseIndex:
     """Word ids and their reverse in suffix order, with the word that stands before each suffix.
 
-    Suffixes are sorted by their first ``depth`` words, enough for phrases of that length.
-    Id 0 parts pieces and is never part of a phrase.
+    Suffixes are sorted by their first ``depth`` words, enough to extend phrases of up to
+    that length. Id 0 parts pieces and is never part of a phrase.
     """
 
     def __init__(self, ids: np.ndarray, depth: int):
-        ids = np.concatenate([[0], ids, [0]])
-        self.words = int(ids.max()) + 1
-        self.forward, self.backward = self._order(ids, depth), self._order(ids[::-1], depth)
-        self.counts = np.bincount(ids, minlength=self.words)
+        self.ids, self.depth = np.concatenate([[0], ids, [0]]).astype(np.int64), depth
+        self.words = int(self.ids.max()) + 1
+        self.counts = np.bincount(self.ids, minlength=self.words)
         self.starts = np.cumsum(self.counts) - self.counts
 
-    def _order(self, ids: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    @cached_property
+    def forward(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._order(self.ids)
+
+    @cached_property
+    def backward(self) -> tuple[np.ndarray, np.ndarray]:
+        return self._order(self.ids[::-1])
+
+    def _order(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The word before each suffix, and where the suffix that begins with that word stands."""
-        n, rank, sorted_words = len(ids), ids.astype(np.int64), 1
-        while sorted_words < depth:  # ranks of twice as many words from those of the first and the second half
-            _, rank = np.unique(rank * (rank.max() + 1) + np.roll(rank, -sorted_words), return_inverse=True)
-            sorted_words *= 2
-        suffixes = np.argsort(rank, kind="stable")
-        place = np.empty(n, np.int64)
-        place[suffixes] = np.arange(n)
-        return ids[suffixes - 1].astype(np.int64), place[suffixes - 1]
+        key, most = ids, self.words
+        for i in range(1, self.depth):
+            if most * self.words >= 1 << 63:
+                key = np.unique(key, return_inverse=True)[1]
+                most = len(ids)
+            key, most = key * self.words + np.roll(ids, -i), most * self.words
+        suffixes = np.argsort(key)
+        place = np.empty(len(ids), np.int64)
+        place[suffixes] = np.arange(len(ids))
+        return ids[suffixes - 1], place[suffixes - 1]
 
     def single_words(self) -> dict[str, np.ndarray]:
         """All one-word phrases: their words, and their interval in both orders."""
@@ -74,7 +84,7 @@ class PhraseIndex:
         owner = np.repeat(np.arange(len(count)), count)
         rows = np.arange(len(owner)) + np.repeat(phrases[here] - (np.cumsum(count) - count), count)
         key = owner * self.words + before[rows]
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key = key[order]
         first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
         owner, word = key[first] // self.words, key[first] % self.words
@@ -108,7 +118,7 @@ def shard_phrases(words: pa.Array, lang: str, length: int, frequent: list[np.nda
     encoded = pa.concat_arrays([pa.array([BREAK], words.type), words]).dictionary_encode()  # so the break has id 0
     names = encoded.dictionary
     hashes = _word_hashes(names.to_pylist())
-    index = PhraseIndex(encoded.indices.to_numpy(), length)
+    index = PhraseIndex(encoded.indices.to_numpy(), length - 1)
     phrases = index.single_words()
 
     def worth(ids: np.ndarray) -> np.ndarray:
