@@ -13,9 +13,9 @@ from __future__ import annotations
 
 import base64
 import os
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.hashing import WHITE
 from orderlens.llm.tables import kept, read
 from orderlens.llm.token_lengths import PIECES
 
@@ -33,8 +34,8 @@ EVEN_COST_TOKENS = 6 * 4096
 # Sequences of one task are numbered from its partition's multiple of this.
 SEQUENCES_PER_TASK = 1 << 40
 SCHEMA = "start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
-# Byte-pair merging takes the square of a run's length in the fast library.
-LONG_RUN = re.compile(r"\S{1000}|\s{1000}")
+# Byte-pair merging takes the square of a run's length in the fast library, so longer runs go to the other.
+LONG_RUN = 1000
 
 Encoder = Callable[[str], np.ndarray]
 
@@ -49,6 +50,38 @@ class Piece:
     doc_tokens: int
 
 
+def has_long_run(text: str) -> bool:
+    """Whether more than ``LONG_RUN`` bytes follow each other without a change to or from white space."""
+    white = WHITE[np.frombuffer(text.encode(), np.uint8)]
+    changes = np.flatnonzero(white[1:] != white[:-1])
+    return len(white) > LONG_RUN and int(np.diff(changes, prepend=-1, append=len(white) - 1).max()) > LONG_RUN
+
+
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> Encoder:
+    """Made once for each Python worker, which runs many tasks."""
+    import tiktoken
+    from tokenizers import Tokenizer
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    slow = Tokenizer.from_str(definition)
+    special = {t.content: i for i, t in slow.get_added_tokens_decoder().items()}
+    # Such files write each byte as a printable character: those that print stand for themselves, the others follow from 256 on.
+    prints = {ord(c) for c in ByteLevel.alphabet() if ord(c) < 256}
+    others = (b for b in range(256) if b not in prints)
+    byte_of = {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
+    vocabulary = slow.get_vocab(with_added_tokens=False)
+    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    fast = tiktoken.Encoding("byte_pairs", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(text: str) -> np.ndarray:
+        if has_long_run(text):
+            return np.array(slow.encode(text, add_special_tokens=False).ids, "<u4")
+        return np.array(fast.encode(text, allowed_special="all"), "<u4")
+
+    return encode
+
+
 def encoder(tokenizer_file: str) -> Callable[[], Encoder]:
     """Makes a function from a text to its token ids, to be called in each task.
 
@@ -57,30 +90,7 @@ def encoder(tokenizer_file: str) -> Callable[[], Encoder]:
     """
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
-
-    def make() -> Encoder:
-        import tiktoken
-        from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
-
-        slow = Tokenizer.from_str(definition)
-        special = {t.content: i for i, t in slow.get_added_tokens_decoder().items()}
-        # Such files write each byte as a printable character: those that print stand for themselves, the others follow from 256 on.
-        prints = {ord(c) for c in ByteLevel.alphabet() if ord(c) < 256}
-        others = (b for b in range(256) if b not in prints)
-        byte_of = {chr(b): b for b in prints} | {chr(256 + i): b for i, b in enumerate(others)}
-        vocabulary = slow.get_vocab(with_added_tokens=False)
-        ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if token not in special}
-        fast = tiktoken.Encoding("byte_pairs", pat_str=PIECES, mergeable_ranks=ranks, special_tokens=special)
-
-        def encode(text: str) -> np.ndarray:
-            if LONG_RUN.search(text):
-                return np.array(slow.encode(text, add_special_tokens=False).ids, "<u4")
-            return np.array(fast.encode(text, allowed_special="all"), "<u4")
-
-        return encode
-
-    return make
+    return lambda: _encoder(definition)
 
 
 def cost(tokens: np.ndarray | int) -> np.ndarray | float:
