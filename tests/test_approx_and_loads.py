@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_files import data_dir
 from orderlens.operators import clv, customers, profile
 from orderlens.plans import jobs
 from orderlens.sources import read_lines, read_raw_lines

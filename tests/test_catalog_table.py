@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from conftest import data_dir
+from table_files import data_dir
 from orderlens.sources.catalog import read_catalog, upsert_sku_table
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_files import data_dir
 from csv_python import parse
 from orderlens.sources.csv_exports import read_export_lines, split_exports
 

@@ -11,7 +11,7 @@ import importlib
 import pytest
 
 from compare import assert_same
-from conftest import data_dir, duck
+from table_files import data_dir, duck
 from orderlens.sources import read_lines, read_raw_lines
 
 RAW_INPUT = {"preview_rows", "null_counts", "duplicate_rows", "distinct_counts"}

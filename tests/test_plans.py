@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir
+from table_files import data_dir
 from orderlens.operators import customers, orders, skus, trends
 
 

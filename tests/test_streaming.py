@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from table_files import data_dir
 from orderlens.plans import jobs
 from orderlens.sources import read_lines, read_raw_lines
 from orderlens.streaming import ingest
