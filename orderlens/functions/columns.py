@@ -6,7 +6,7 @@ code generation and never call back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # An order day is written 'yyyy-MM-dd', optionally followed by a space or 'T'
@@ -57,6 +57,25 @@ def money_sum_cents(x: Column) -> Column:
     return F.coalesce(F.sum(cents(x)), F.lit(0))
 
 
+def line_count(lines: DataFrame, present: str | None = None) -> Column:
+    """Number of order lines in a group, or of those with a value in ``present``.
+
+    ``lines`` may be order lines, or rows that each stand for ``n_lines`` of them
+    with equal keys (``orderlens.operators.grains``).
+    """
+    one = F.col("n_lines") if "n_lines" in lines.columns else F.lit(1)
+    if present is not None:
+        one = F.when(F.col(present).isNotNull(), one)
+    return F.coalesce(F.sum(one), F.lit(0)) if "n_lines" in lines.columns else F.count(one)
+
+
+def mean_line_value(lines: DataFrame) -> Column:
+    """Mean ``placed_gmv`` of the order lines in a group, nulls skipped; for either kind of ``lines``."""
+    if "n_values" in lines.columns:
+        return F.try_divide(F.sum("placed_gmv"), F.sum("n_values").cast("double"))
+    return F.avg("placed_gmv")
+
+
 def safe_div(a: Column, b: Column) -> Column:
     """``a / b`` as double, NULL when ``b`` is 0 or either is NULL."""
     return F.try_divide(a.cast("double"), b.cast("double"))

@@ -121,9 +121,11 @@ def quantile_values(df: DataFrame, value: str | Column, probs: Sequence[float],
     return {tuple(r[c] for c in by) + (r["p"],): r["q"] for r in exact_quantiles(df, value, probs, by).collect()}
 
 
-def quantile_row(df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def quantile_row(
+    df: DataFrame, value: str | Column, probs: Sequence[float], names: Sequence[str], by: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """``exact_quantiles`` turned into one row per group with one column per name."""
-    q = exact_quantiles(df, value, probs, by)
+    q = exact_quantiles(df, value, probs, by, weight)
     return q.groupBy(*by).agg(
         *[F.max(F.when(F.col("p") == float(p), F.col("q"))).alias(n) for p, n in zip(probs, names)]
     )
@@ -153,6 +155,21 @@ def describe(df: DataFrame, value: str | Column, by: Sequence[str] = ()) -> Data
     return joined.select(*by, *SUMMARY_COLUMNS)
 
 
+def describe_weighted(df: DataFrame, value: str, weight: str) -> DataFrame:
+    """``describe`` of a column in which each row stands for ``weight`` copies of its value."""
+    o = df.select(F.col(value).cast("double").alias("x"), F.col(weight).alias("w")).where(F.col("x").isNotNull())
+    base = o.agg(
+        F.coalesce(F.sum("w"), F.lit(0)).cast("long").alias("n"),
+        (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mean"),
+        F.min("x").alias("min"),
+        F.max("x").alias("max"),
+    )
+    square = F.sum(F.col("w") * (F.col("x") - F.col("mean")) ** 2)
+    dev = o.crossJoin(F.broadcast(base.select("n", "mean"))).agg(F.when(F.first("n") >= 2, F.sqrt(square / (F.first("n") - 1))).alias("std"))
+    quart = quantile_row(o, "x", [0.25, 0.5, 0.75], ["p25", "p50", "p75"], weight="w")
+    return base.crossJoin(dev).crossJoin(quart).select(*SUMMARY_COLUMNS)
+
+
 def bin_from_edges(value: Column, edges: Sequence[float | None]) -> Column:
     """1 + the number of non-NULL ``edges`` strictly below ``value``; NULL for NULL."""
     below = sum((F.when(F.lit(e) < value, 1).otherwise(0) for e in edges if e is not None), F.lit(0))

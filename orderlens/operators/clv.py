@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import money_sum, safe_corr
+from orderlens.functions.columns import line_count, mean_line_value, money_sum, safe_corr
 from orderlens.functions.stats import SUMMARY_COLUMNS, correlation_matrix, describe, quantile_values
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
@@ -21,8 +21,8 @@ def customer_clv(lines: DataFrame) -> DataFrame:
     first and last order day, and ``clv = revenue * lifespan / 365``."""
     c = lines.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(
         money_sum(F.col("placed_gmv")).alias("total_revenue"),
-        F.avg("placed_gmv").alias("aov"),
-        F.count(F.lit(1)).alias("purchase_frequency"),
+        mean_line_value(lines).alias("aov"),
+        line_count(lines).alias("purchase_frequency"),
         F.datediff(F.max("order_date"), F.min("order_date")).cast("int").alias("customer_lifespan"),
     )
     return c.withColumn("clv", F.col("total_revenue") * F.col("customer_lifespan") / 365.0)

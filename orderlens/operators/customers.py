@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import money_sum
+from orderlens.functions.columns import line_count, money_sum
 from orderlens.functions.joins import join_by_key
 from orderlens.functions.ordering import global_positions, id_spread
 from orderlens.functions.stats import bin_from_edges, quantile_bins, quantile_edges_by_column
@@ -29,7 +29,7 @@ def purchase_frequency(lines: DataFrame, count: str = "lines") -> DataFrame:
     """Purchases per customer: lines with an order id (``count='lines'``, the
     default definition) or distinct orders (``count='orders'``)."""
     if count == "lines":
-        agg = F.count("order_id")
+        agg = line_count(lines, "order_id")
     elif count == "orders":
         agg = F.count_distinct("order_id")
     else:
@@ -49,7 +49,7 @@ def top_customers(lines: DataFrame, n: int = 10) -> DataFrame:
     only its best ``n`` rows, so no full sort of customers happens.
     """
     per = _customers(lines).groupBy("user_id").agg(
-        F.count(F.lit(1)).cast("double").alias("lines"), money_sum(F.col("placed_gmv")).alias("gmv")
+        line_count(lines).cast("double").alias("lines"), money_sum(F.col("placed_gmv")).alias("gmv")
     )
     parts = []
     for metric in ("lines", "gmv"):
@@ -75,7 +75,7 @@ def rfm_table(lines: DataFrame, count: str = "lines") -> DataFrame:
     ref = lines.agg(F.max("order_date").alias("_ref"))
     cust = _customers(lines).groupBy("user_id").agg(
         F.max("order_date").alias("_last"),
-        (F.count(F.lit(1)) if count == "lines" else F.count_distinct("order_id")).alias("frequency"),
+        (line_count(lines) if count == "lines" else F.count_distinct("order_id")).alias("frequency"),
         money_sum(F.col("placed_gmv")).alias("monetary"),
     )
     return cust.crossJoin(F.broadcast(ref)).select(

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import cents, money_sum, money_sum_cents, safe_corr, unit_price
-from orderlens.functions.stats import SUMMARY_COLUMNS, describe, exact_quantiles
+from orderlens.functions.columns import cents, line_count, money_sum, money_sum_cents, safe_corr, unit_price
+from orderlens.functions.stats import describe, describe_weighted, exact_quantiles
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
 
@@ -27,7 +27,7 @@ def order_summary(lines: DataFrame) -> DataFrame:
         .agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
             F.count_distinct("sku_id").alias("unique_skus"),
-            F.count(F.lit(1)).alias("n_lines"),
+            line_count(lines).alias("n_lines"),
             money_sum(F.col("placed_gmv")).alias("gmv"),
         )
     )
@@ -166,26 +166,7 @@ def sku_diversity_summary(lines: DataFrame) -> DataFrame:
     Each order stands for as many copies of its count as it has lines, so the
     statistics are computed on the order grain with line weights.
     """
-    o = order_summary(lines).select(F.col("unique_skus").cast("double").alias("x"), F.col("n_lines").alias("w"))
-    base = o.agg(
-        F.sum("w").alias("n"),
-        (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mean"),
-        F.min("x").alias("min"),
-        F.max("x").alias("max"),
-    )
-    dev = o.crossJoin(F.broadcast(base.select("n", "mean"))).agg(
-        F.when(F.first("n") >= 2, F.sqrt(F.sum(F.col("w") * (F.col("x") - F.col("mean")) ** 2) / (F.first("n") - 1))).alias(
-            "std"
-        )
-    )
-    q = exact_quantiles(o, "x", [0.25, 0.5, 0.75], weight="w").groupBy().agg(
-        F.max(F.when(F.col("p") == 0.25, F.col("q"))).alias("p25"),
-        F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("p50"),
-        F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("p75"),
-    )
-    return base.crossJoin(dev).crossJoin(q).select(
-        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), *SUMMARY_COLUMNS[1:]
-    )
+    return describe_weighted(order_summary(lines), "unique_skus", "n_lines")
 
 
 # ---- Independent SQL (DuckDB), used by the tests to state each result ----

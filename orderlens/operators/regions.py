@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import cents, money_sum, weekday_monday0
+from orderlens.functions.columns import cents, line_count, money_sum, weekday_monday0
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
 
@@ -64,7 +64,7 @@ def site_region_sales(lines: DataFrame, sites: DataFrame) -> DataFrame:
     j = lines.withColumn("_k", F.lower(F.trim(F.col("warehouse_name")))).join(F.broadcast(s), "_k", "left")
     return j.groupBy("region").agg(
         money_sum(F.col("placed_gmv")).alias("gmv"),
-        F.count(F.lit(1)).alias("n_lines"),
+        line_count(lines).alias("n_lines"),
         F.count_distinct("order_id").alias("n_orders"),
     )
 

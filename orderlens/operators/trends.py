@@ -2,26 +2,28 @@
 average order value and period summaries.
 
 Only periods with sales appear; nothing is gap-filled. Period tables are tiny
-(one row per day at most), so windows over them may be unpartitioned. Line
-level work (order totals carried by each line) uses a window partitioned by
-order id, which shuffles once and never concentrates an order's lines.
+(one row per day at most), so windows over them may be unpartitioned. Order
+values work on one row per order and day, weighed by its number of lines.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import (
     cents,
+    line_count,
+    mean_line_value,
     money_sum,
+    money_sum_cents,
     month_label,
     month_start,
     safe_corr,
     week_label,
     week_start,
 )
-from orderlens.functions.stats import SUMMARY_COLUMNS, describe
+from orderlens.functions.stats import SUMMARY_COLUMNS, describe, describe_weighted
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
 
@@ -133,46 +135,43 @@ def cumulative_growth(lines: DataFrame) -> DataFrame:
     return g.select("year", F.when(F.col("growth").isNotNull(), prod - 1).alias("cumulative_growth"))
 
 
-def carried_order_totals(lines: DataFrame) -> DataFrame:
-    """Lines with a non-NULL order id, each with ``order_total``: the exact sum
-    of ``placed_gmv`` over all lines of its order (dated or not)."""
-    w = Window.partitionBy("order_id")
-    return (
-        lines.where(F.col("order_id").isNotNull())
-        .withColumn("_oc", F.coalesce(F.sum(cents(F.col("placed_gmv"))).over(w), F.lit(0)))
-        .withColumn("order_total", F.col("_oc").cast("double") / 100.0)
-        .drop("_oc")
+def order_days(lines: DataFrame) -> DataFrame:
+    """``order_id, order_date, n_lines, order_total``: the lines of each order on each of its days.
+
+    ``order_total`` is the exact value of all lines of the order, dated or not. An order
+    has one day, or a few where its lines disagree, so only this small table is shuffled.
+    """
+    days = lines.where(F.col("order_id").isNotNull()).groupBy("order_id", "order_date").agg(
+        line_count(lines).alias("n_lines"), money_sum_cents(F.col("placed_gmv")).alias("_c")
     )
+    total = F.sum("_c").over(Window.partitionBy("order_id")).cast("double") / 100.0
+    return days.withColumn("order_total", total).drop("_c")
 
 
-def _weighted(carried: DataFrame, weight: str, period: list[str]) -> DataFrame:
-    """Carried totals as lines (``weight='line'``, the default weighting) or
-    once per order and period (``weight='order'``)."""
-    if weight == "line":
-        return carried
-    if weight == "order":
-        return carried.select("order_id", *period, "order_total").dropDuplicates(["order_id", *period])
-    raise ValueError(f"unknown weight {weight!r}")
+def _mean_order_value(lines: DataFrame, period: str, value: Column, weight: str) -> DataFrame:
+    """``period, aov``: orders weigh by their lines in the period (``weight='line'``), or once each ('order')."""
+    if weight not in ("line", "order"):
+        raise ValueError(f"unknown weight {weight!r}")
+    per = _dated(order_days(lines)).groupBy("order_id", "order_total", value.alias(period)).agg(F.sum("n_lines").alias("_n"))
+    n = F.col("_n") if weight == "line" else F.lit(1)
+    return per.groupBy(period).agg((F.sum(F.col("order_total") * n) / F.sum(n)).alias("aov"))
 
 
 def daily_aov(lines: DataFrame, window: int = 7, weight: str = "line") -> DataFrame:
-    """Mean carried order total per order day (orders weigh by their line
-    count unless ``weight='order'``), with a trailing mean over ``window`` days."""
-    c = _weighted(_dated(carried_order_totals(lines)), weight, ["order_date"])
-    d = c.groupBy("order_date").agg(F.avg("order_total").alias("aov"))
+    """Mean order total per order day (orders weigh by their line count unless
+    ``weight='order'``), with a trailing mean over ``window`` days."""
+    d = _mean_order_value(lines, "order_date", F.col("order_date"), weight)
     return d.select("order_date", "aov", _trailing_mean("aov", "order_date", window).alias("aov_ma"))
 
 
 def aov_by_month_of_year(lines: DataFrame, weight: str = "line") -> DataFrame:
-    """Mean carried order total per month number, all years pooled."""
-    c = _dated(carried_order_totals(lines)).withColumn("month_of_year", F.month("order_date").cast("int"))
-    return _weighted(c, weight, ["month_of_year"]).groupBy("month_of_year").agg(F.avg("order_total").alias("aov"))
+    """Mean order total per month number, all years pooled."""
+    return _mean_order_value(lines, "month_of_year", F.month("order_date").cast("int"), weight)
 
 
 def yearly_aov(lines: DataFrame, weight: str = "line") -> DataFrame:
-    """Mean carried order total per calendar year."""
-    c = _dated(carried_order_totals(lines)).withColumn("year", F.year("order_date").cast("int"))
-    return _weighted(c, weight, ["year"]).groupBy("year").agg(F.avg("order_total").alias("aov"))
+    """Mean order total per calendar year."""
+    return _mean_order_value(lines, "year", F.year("order_date").cast("int"), weight)
 
 
 def aov_per_order(lines: DataFrame) -> DataFrame:
@@ -193,8 +192,8 @@ def aov_per_order(lines: DataFrame) -> DataFrame:
 
 
 def aov_summary(lines: DataFrame) -> DataFrame:
-    """Summary statistics of the carried order total over all lines with an order id."""
-    return describe(carried_order_totals(lines), "order_total")
+    """Summary statistics of the order total over all lines with an order id, each carrying its order's."""
+    return describe_weighted(order_days(lines), "order_total", "n_lines")
 
 
 def aov_sales_correlation(lines: DataFrame) -> DataFrame:
@@ -205,7 +204,7 @@ def aov_sales_correlation(lines: DataFrame) -> DataFrame:
 
 def monthly_line_value(lines: DataFrame) -> DataFrame:
     """Mean line GMV per calendar month (the dashboard calls it order value)."""
-    m = _dated(lines).groupBy(month_start(F.col("order_date")).alias("_m")).agg(F.avg("placed_gmv").alias("avg_line_gmv"))
+    m = _dated(lines).groupBy(month_start(F.col("order_date")).alias("_m")).agg(mean_line_value(lines).alias("avg_line_gmv"))
     return m.select(month_label(F.col("_m")).alias("month"), "avg_line_gmv")
 
 

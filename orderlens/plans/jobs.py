@@ -19,6 +19,7 @@ from orderlens.operators import (
     cohorts,
     correlations,
     customers,
+    grains,
     orders,
     pricing,
     profile,
@@ -501,6 +502,14 @@ def incremental_customer_rfm(spark: SparkSession, data_dir: str, store: str | No
     return ingest.merged_customers(spark, f"{out}/store")
 
 
+# ---- Shared tables --------------------------------------------------------------
+
+
+def build_shared_grains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the customer, order, order-by-SKU, day and SKU-by-month tables; return their control totals."""
+    return grains.write_grains(read_lines(spark, data_dir), run_dir(spark, "shared_grains"))
+
+
 # ---- Other definitions of the same measures ------------------------------------
 
 

@@ -1,10 +1,12 @@
 """Multi-table report runs: the whole batch analysis, the dashboard views
 with user parameters, and the value report.
 
-Each run reads the order lines once per analysis (Spark prunes columns and
-pushes filters into every scan), writes every report table as Parquet below a
-new folder of the session's checkpoint directory, and returns a manifest with
-one row per table: its name, row count and path.
+Each run first collapses the order lines once, to one row per SKU of an order, per
+order and per day (``orderlens.operators.grains``), and every analysis reads the
+smallest of these tables that it can be made from. Only profiles of the raw table and
+analyses of single lines' prices read the lines themselves, two or three columns each.
+Report tables are written as Parquet below a new folder of the session's checkpoint
+directory; a run returns a manifest with one row per table: its name, row count and path.
 """
 
 from __future__ import annotations
@@ -27,6 +29,7 @@ from orderlens.operators import (
     skus,
     trends,
 )
+from orderlens.operators.grains import write_line_groups
 from orderlens.sources.catalog import read_sites
 from orderlens.sources.order_lines import read_lines, read_raw_lines
 from orderlens.sources.workspace import run_dir
@@ -50,53 +53,54 @@ def batch_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     order-line table to every report table."""
     raw = read_raw_lines(spark, data_dir)
     lines = read_lines(spark, data_dir)
+    shared = write_line_groups(lines, run_dir(spark, "line_groups"))
     reports: dict[str, Report] = {
         "null_counts": lambda: profile.null_counts(raw),
         "duplicate_rows": lambda: profile.duplicate_rows(raw),
         "distinct_counts": lambda: profile.distinct_counts(raw),
         "describe_numeric": lambda: profile.describe_numeric(lines),
-        "purchase_frequency": lambda: customers.purchase_frequency(lines),
-        "customer_gmv": lambda: customers.customer_gmv(lines),
-        "rfm_scores": lambda: customers.rfm_scores(lines),
-        "retention_rate": lambda: customers.retention_rate(lines),
-        "churn_rate": lambda: customers.churn_rate(lines),
-        "daily_sales": lambda: trends.daily_sales(lines),
-        "weekly_sales": lambda: trends.weekly_sales(lines),
-        "monthly_sales": lambda: trends.monthly_sales(lines),
-        "sales_summary": lambda: trends.sales_summary(lines),
-        "peak_periods": lambda: trends.peak_periods(lines),
-        "seasonal_matrix": lambda: trends.seasonal_matrix(lines),
-        "mom_growth": lambda: trends.mom_growth(lines),
-        "yoy_growth": lambda: trends.yoy_growth(lines),
-        "cumulative_growth": lambda: trends.cumulative_growth(lines),
-        "daily_aov": lambda: trends.daily_aov(lines),
-        "aov_by_month_of_year": lambda: trends.aov_by_month_of_year(lines),
-        "yearly_aov": lambda: trends.yearly_aov(lines),
-        "aov_summary": lambda: trends.aov_summary(lines),
-        "aov_sales_correlation": lambda: trends.aov_sales_correlation(lines),
-        "top_skus": lambda: skus.top_skus(lines),
-        "sku_diversity": lambda: orders.sku_diversity(lines),
-        "abc_classes": lambda: skus.abc_classes(lines),
-        "abc_summary": lambda: skus.abc_summary(lines),
-        "top_sku_monthly": lambda: skus.top_sku_monthly(lines),
-        "sku_correlation": lambda: correlations.sku_correlation(lines),
-        "top_correlated_pairs": lambda: correlations.top_correlated_pairs(lines),
-        "sku_growth": lambda: skus.sku_growth(lines),
-        "sku_seasonality": lambda: skus.sku_seasonality(lines),
+        "purchase_frequency": lambda: customers.purchase_frequency(shared.visits),
+        "customer_gmv": lambda: customers.customer_gmv(shared.visits),
+        "rfm_scores": lambda: customers.rfm_scores(shared.visits),
+        "retention_rate": lambda: customers.retention_rate(shared.visits),
+        "churn_rate": lambda: customers.churn_rate(shared.visits),
+        "daily_sales": lambda: trends.daily_sales(shared.days),
+        "weekly_sales": lambda: trends.weekly_sales(shared.days),
+        "monthly_sales": lambda: trends.monthly_sales(shared.days),
+        "sales_summary": lambda: trends.sales_summary(shared.days),
+        "peak_periods": lambda: trends.peak_periods(shared.days),
+        "seasonal_matrix": lambda: trends.seasonal_matrix(shared.days),
+        "mom_growth": lambda: trends.mom_growth(shared.days),
+        "yoy_growth": lambda: trends.yoy_growth(shared.days),
+        "cumulative_growth": lambda: trends.cumulative_growth(shared.days),
+        "daily_aov": lambda: trends.daily_aov(shared.visits),
+        "aov_by_month_of_year": lambda: trends.aov_by_month_of_year(shared.visits),
+        "yearly_aov": lambda: trends.yearly_aov(shared.visits),
+        "aov_summary": lambda: trends.aov_summary(shared.visits),
+        "aov_sales_correlation": lambda: trends.aov_sales_correlation(shared.visits),
+        "top_skus": lambda: skus.top_skus(shared.items),
+        "sku_diversity": lambda: orders.sku_diversity(shared.items),
+        "abc_classes": lambda: skus.abc_classes(shared.items),
+        "abc_summary": lambda: skus.abc_summary(shared.items),
+        "top_sku_monthly": lambda: skus.top_sku_monthly(shared.items),
+        "sku_correlation": lambda: correlations.sku_correlation(shared.items),
+        "top_correlated_pairs": lambda: correlations.top_correlated_pairs(shared.items),
+        "sku_growth": lambda: skus.sku_growth(shared.items),
+        "sku_seasonality": lambda: skus.sku_seasonality(shared.items),
         "sku_price_variability": lambda: skus.sku_price_variability(lines),
-        "customer_value_tiers": lambda: skus.customer_value_tiers(lines),
-        "tier_top_skus": lambda: skus.tier_top_skus(lines),
-        "association_rules": lambda: baskets.sku_rules(lines),
+        "customer_value_tiers": lambda: skus.customer_value_tiers(shared.visits),
+        "tier_top_skus": lambda: skus.tier_top_skus(shared.items),
+        "association_rules": lambda: baskets.sku_rules(shared.items),
         "common_combinations": lambda: baskets.common_combinations(lines),
-        "top_sku_pairs": lambda: baskets.top_sku_pairs(lines),
-        "order_size_summary": lambda: orders.order_size_summary(lines),
-        "order_size_distribution": lambda: orders.order_size_distribution(lines),
-        "gmv_by_order_size": lambda: orders.gmv_by_order_size(lines),
-        "size_gmv_correlation": lambda: orders.size_gmv_correlation(lines),
-        "single_vs_multi_unit": lambda: orders.single_vs_multi_unit(lines),
-        "seasonal_order_patterns": lambda: orders.seasonal_order_patterns(lines),
-        "multi_item_share": lambda: orders.multi_item_share(lines),
-        "multi_item_gmv_share": lambda: orders.multi_item_gmv_share(lines),
+        "top_sku_pairs": lambda: baskets.top_sku_pairs(shared.items),
+        "order_size_summary": lambda: orders.order_size_summary(shared.items),
+        "order_size_distribution": lambda: orders.order_size_distribution(shared.items),
+        "gmv_by_order_size": lambda: orders.gmv_by_order_size(shared.items),
+        "size_gmv_correlation": lambda: orders.size_gmv_correlation(shared.items),
+        "single_vs_multi_unit": lambda: orders.single_vs_multi_unit(shared.items),
+        "seasonal_order_patterns": lambda: orders.seasonal_order_patterns(shared.visits),
+        "multi_item_share": lambda: orders.multi_item_share(shared.items),
+        "multi_item_gmv_share": lambda: orders.multi_item_gmv_share(shared.items),
         "item_value_summary": lambda: orders.item_value_summary(lines),
         "top_value_skus": lambda: orders.top_value_skus(lines),
         "item_value_by_order_type": lambda: orders.item_value_by_order_type(lines),
@@ -117,11 +121,12 @@ def dashboard_refresh(
     baskets, orders, correlation, prices) recomputed with the user's choices."""
     raw = read_raw_lines(spark, data_dir)
     lines = read_lines(spark, data_dir)
+    shared = write_line_groups(lines, run_dir(spark, "line_groups"))
 
     @cache
     def rules() -> DataFrame:
         path = f"{run_dir(spark, 'dashboard_rules')}/rules"
-        baskets.sku_rules(lines, min_support=min_support).write.parquet(path)
+        baskets.sku_rules(shared.items, min_support=min_support).write.parquet(path)
         return spark.read.parquet(path)
 
     reports: dict[str, Report] = {
@@ -129,30 +134,30 @@ def dashboard_refresh(
         "overview_nulls": lambda: profile.null_counts(raw),
         "overview_summary": lambda: profile.describe_numeric(lines),
         "overview_histogram": lambda: profile.value_histogram(lines),
-        "customers_top": lambda: customers.top_customers(lines, top_n),
-        "customers_rfm": lambda: customers.rfm_scores(lines),
-        "customers_retention": lambda: customers.retention_rate(lines),
-        "customers_churn": lambda: customers.churn_rate(lines),
-        "trends_daily": lambda: trends.daily_sales(lines),
-        "trends_weekly": lambda: trends.weekly_sales(lines),
-        "trends_monthly": lambda: trends.monthly_sales(lines),
-        "trends_yoy": lambda: trends.yoy_growth(lines),
-        "trends_aov": lambda: trends.daily_aov(lines),
-        "trends_line_value": lambda: trends.monthly_line_value(lines),
-        "products_top": lambda: skus.top_skus(lines, top_n),
-        "products_abc": lambda: skus.abc_summary(lines),
-        "products_tiers": lambda: skus.tier_top_skus(lines),
-        "products_monthly": lambda: skus.top_sku_monthly(lines),
+        "customers_top": lambda: customers.top_customers(shared.visits, top_n),
+        "customers_rfm": lambda: customers.rfm_scores(shared.visits),
+        "customers_retention": lambda: customers.retention_rate(shared.visits),
+        "customers_churn": lambda: customers.churn_rate(shared.visits),
+        "trends_daily": lambda: trends.daily_sales(shared.days),
+        "trends_weekly": lambda: trends.weekly_sales(shared.days),
+        "trends_monthly": lambda: trends.monthly_sales(shared.days),
+        "trends_yoy": lambda: trends.yoy_growth(shared.days),
+        "trends_aov": lambda: trends.daily_aov(shared.visits),
+        "trends_line_value": lambda: trends.monthly_line_value(shared.visits),
+        "products_top": lambda: skus.top_skus(shared.items, top_n),
+        "products_abc": lambda: skus.abc_summary(shared.items),
+        "products_tiers": lambda: skus.tier_top_skus(shared.items),
+        "products_monthly": lambda: skus.top_sku_monthly(shared.items),
         "baskets_rules": lambda: baskets.filter_rules(rules(), min_confidence, min_lift),
         "baskets_top_rules": lambda: baskets.top_rules(rules(), 5),
-        "orders_multi_item": lambda: orders.multi_item_share(lines),
-        "orders_gmv_share": lambda: orders.multi_item_gmv_share(lines),
-        "orders_pairs": lambda: baskets.top_sku_pairs(lines, top_n),
-        "correlation_daily": lambda: correlations.top_sku_daily_correlation(lines, top_n),
-        "correlation_pairs": lambda: correlations.top_correlated_pairs(lines, top_n),
+        "orders_multi_item": lambda: orders.multi_item_share(shared.items),
+        "orders_gmv_share": lambda: orders.multi_item_gmv_share(shared.items),
+        "orders_pairs": lambda: baskets.top_sku_pairs(shared.items, top_n),
+        "correlation_daily": lambda: correlations.top_sku_daily_correlation(shared.items, top_n),
+        "correlation_pairs": lambda: correlations.top_correlated_pairs(shared.items, top_n),
         "prices_variability": lambda: skus.sku_price_variability(lines, top_n),
-        "prices_growth": lambda: skus.sku_growth(lines, top_n),
-        "prices_seasonality": lambda: skus.sku_seasonality(lines, top_n),
+        "prices_growth": lambda: skus.sku_growth(shared.items, top_n),
+        "prices_seasonality": lambda: skus.sku_seasonality(shared.items, top_n),
         "prices_unit_values": lambda: orders.item_value_summary(lines),
         "prices_box": lambda: orders.box_stats(lines),
     }
@@ -162,25 +167,26 @@ def dashboard_refresh(
 def notebook_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohorts, regions, promotions, lifetime value and price sensitivity."""
     lines = read_lines(spark, data_dir)
+    shared = write_line_groups(lines, run_dir(spark, "line_groups"))
     sites = read_sites(spark, data_dir)
     reports: dict[str, Report] = {
-        "rfm_segments": lambda: customers.rfm_segments(lines),
-        "segment_counts": lambda: customers.segment_counts(lines),
-        "standardize_rfm": lambda: customers.standardize_rfm(lines),
-        "rfm_correlation": lambda: customers.rfm_correlation(lines),
-        "cohort_counts": lambda: cohorts.cohort_counts(lines),
-        "cohort_retention": lambda: cohorts.cohort_retention(lines),
+        "rfm_segments": lambda: customers.rfm_segments(shared.visits),
+        "segment_counts": lambda: customers.segment_counts(shared.visits),
+        "standardize_rfm": lambda: customers.standardize_rfm(shared.visits),
+        "rfm_correlation": lambda: customers.rfm_correlation(shared.visits),
+        "cohort_counts": lambda: cohorts.cohort_counts(shared.visits),
+        "cohort_retention": lambda: cohorts.cohort_retention(shared.visits),
         "cohort_gmv": lambda: cohorts.cohort_gmv(lines),
         "cohort_period_summary": lambda: cohorts.cohort_period_summary(lines),
-        "regional_performance": lambda: regions.regional_performance(lines),
-        "site_region_sales": lambda: regions.site_region_sales(lines, sites),
-        "calendar_sales": lambda: regions.calendar_sales(lines),
-        "promotion_opportunities": lambda: regions.promotion_opportunities(lines),
-        "customer_clv": lambda: clv.customer_clv(lines),
-        "clv_correlation": lambda: clv.clv_correlation(lines),
-        "clv_factor_r2": lambda: clv.clv_factor_r2(lines),
-        "clv_top_factor": lambda: clv.clv_top_factor(lines),
-        "clv_tier_profile": lambda: clv.clv_tier_profile(lines),
+        "regional_performance": lambda: regions.regional_performance(shared.visits),
+        "site_region_sales": lambda: regions.site_region_sales(shared.visits, sites),
+        "calendar_sales": lambda: regions.calendar_sales(shared.days),
+        "promotion_opportunities": lambda: regions.promotion_opportunities(shared.days),
+        "customer_clv": lambda: clv.customer_clv(shared.visits),
+        "clv_correlation": lambda: clv.clv_correlation(shared.visits),
+        "clv_factor_r2": lambda: clv.clv_factor_r2(shared.visits),
+        "clv_top_factor": lambda: clv.clv_top_factor(shared.visits),
+        "clv_tier_profile": lambda: clv.clv_tier_profile(shared.visits),
         "price_elasticity": lambda: pricing.price_elasticity(lines),
         "top_sku_price_points": lambda: pricing.top_sku_price_points(lines),
         "price_opportunities": lambda: pricing.price_opportunities(lines),

@@ -21,7 +21,7 @@ def _norm(v):
     return v
 
 
-def _close(a, b, rel=1e-9, abs_=1e-9):
+def close(a, b, rel=1e-9, abs_=1e-9):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, bool) or isinstance(b, bool):
@@ -36,7 +36,7 @@ def _close(a, b, rel=1e-9, abs_=1e-9):
             return sa[:10] == sb[:10] and (sa[10:] in ("", " 00:00:00") and sb[10:] in ("", " 00:00:00"))
         return sa[:19] == sb[:19]
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+        return len(a) == len(b) and all(close(x, y, rel, abs_) for x, y in zip(a, b))
     return a == b
 
 
@@ -67,4 +67,4 @@ def assert_same(spark_df, duck_con, sql, key=None, rel=1e-9, abs_=1e-9, columns=
         a.sort(key=sort_key)
         b.sort(key=sort_key)
     for ra, rb in zip(a, b):
-        assert all(_close(x, y, rel, abs_) for x, y in zip(ra, rb)), f"{ra} != {rb}"
+        assert all(close(x, y, rel, abs_) for x, y in zip(ra, rb)), f"{ra} != {rb}"
