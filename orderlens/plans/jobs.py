@@ -496,6 +496,12 @@ def stream_daily_sales(spark: SparkSession, data_dir: str, store: str | None = N
     return ingest.merged_daily_sales(spark, f"{out}/store")
 
 
+def incremental_sku_daily(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Stream the order lines and keep units and GMV per day and SKU."""
+    out = _stream(spark, data_dir, "incremental_sku_daily", {"sku_daily": ingest.sku_daily_delta}, store)
+    return ingest.merged_sku_daily(spark, f"{out}/store")
+
+
 def incremental_customer_rfm(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the order lines and keep each customer's last day, lines and spend."""
     out = _stream(spark, data_dir, "incremental_customer_rfm", {"customers": ingest.customer_delta}, store)

@@ -7,9 +7,11 @@ from orderlens.streaming.ingest import (
     kept_lines,
     merged_customers,
     merged_daily_sales,
+    merged_sku_daily,
     order_line_stream,
     order_lines_source,
     run_stream,
+    sku_daily_delta,
 )
 
 __all__ = [
@@ -19,7 +21,9 @@ __all__ = [
     "kept_lines",
     "merged_customers",
     "merged_daily_sales",
+    "merged_sku_daily",
     "order_line_stream",
     "order_lines_source",
     "run_stream",
+    "sku_daily_delta",
 ]

@@ -10,70 +10,49 @@ Each micro-batch (``foreachBatch``) goes through ``apply_batch``:
    so month pruning and Parquet row-group statistics skip everything else.
    The check costs the size of those days, not of the history, and it holds
    whatever order the rows arrive in.
-2. The new rows are written to ``rows/batch=<id>/attempt=<name>``; every derived
-   table writes its contribution to a folder of the same form.
-
-A finished attempt is entered in ``commits``, and only entered attempts are ever
-read. When a restarted query replays a batch id, its entered attempt is reused,
-and one that was broken off is left where it is and written anew beside it, so no
-row is lost or counted twice. Tables are read by merging their batches (sums,
-counts and maxima are order independent).
+2. The new rows, and what they add to each derived table, are written as a block
+   of that table (``orderlens.streaming.blocks``), which merges its blocks as
+   batches pile up. A restart at any point repeats nothing and loses nothing.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orderlens.functions.columns import cents
 from orderlens.sources.order_lines import RAW_COLUMNS, RAW_SCHEMA, table_path, type_lines
+from orderlens.streaming.blocks import BlockTable, summed_by
 
 ROWS = "rows"
-BATCH_ROWS_SCHEMA = T.StructType(
+ROWS_SCHEMA = T.StructType(
     RAW_SCHEMA.fields + [T.StructField("export_day", T.DateType()), T.StructField("export_month", T.StringType())]
 )
-BATCH_COLUMNS = [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType())]
-
-
-def _attempts(spark: SparkSession, store: str, name: str) -> DataFrame | None:
-    """The entered attempt of each batch of a table, one row per batch; None before the first."""
-    try:
-        entered = spark.read.schema("batch long, attempt string").parquet(f"{store}/commits/{name}")
-    except AnalysisException:
-        return None
-    return entered.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-
-
-def stored(spark: SparkSession, store: str, name: str) -> DataFrame | None:
-    """All finished batches of a table, with columns ``batch`` and ``attempt``; None before the first."""
-    attempts = _attempts(spark, store, name)
-    if attempts is None:
-        return None
-    reader = spark.read.schema(T.StructType(BATCH_ROWS_SCHEMA.fields + BATCH_COLUMNS)) if name == ROWS else spark.read
-    kept = reader.parquet(f"{store}/{name}")
-    kept = kept.withColumn("batch", F.col("batch").cast("long")).withColumn("attempt", F.col("attempt").cast("string"))
-    return kept.join(attempts, ["batch", "attempt"], "left_semi")
-
-
-def write_once(
-    spark: SparkSession, store: str, name: str, batch_id: int, build: Callable[[], DataFrame], by: str | None = None
-) -> str:
-    """Write and enter this batch's part of a table, unless an earlier run has done so; return its folder."""
-    entered = _attempts(spark, store, name)
-    found = entered.where(F.col("batch") == batch_id).first() if entered is not None else None
-    attempt = found["attempt"] if found else f"a{uuid.uuid4().hex}"
-    target = f"{store}/{name}/batch={batch_id}/attempt={attempt}"
-    if not found:
-        rows = build()
-        (rows.write.partitionBy(by) if by else rows.write).parquet(target)
-        entry = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"), F.lit(attempt).alias("attempt"))
-        entry.write.mode("append").parquet(f"{store}/commits/{name}")
-    return target
+# How the contributions of several batches to a derived table add up.
+MERGES = {
+    "daily_sales": summed_by(["order_date", "warehouse_name"]),
+    "sku_daily": summed_by(["order_date", "sku_id"]),
+    "customers": summed_by(["user_id"], latest=("last_order_date",)),
+}
+
+
+def _by_export_day(rows: DataFrame) -> DataFrame:
+    """Months are kept together as far as task sizes allow; a large month goes to several
+    writers. Rows sorted by day give tight row-group statistics."""
+    return rows.hint("rebalance", "export_month").sortWithinPartitions("export_month", "export_day")
+
+
+def rows_table(spark: SparkSession, store: str) -> BlockTable:
+    """All distinct raw rows, in a folder for each month of export."""
+    return BlockTable(spark, store, ROWS, _by_export_day, partition_by="export_month", schema=ROWS_SCHEMA)
+
+
+def derived_table(spark: SparkSession, store: str, name: str) -> BlockTable:
+    """A table of ``MERGES``."""
+    return BlockTable(spark, store, name, MERGES[name])
 
 
 def _same_row(a: DataFrame, b: DataFrame) -> Column:
@@ -83,6 +62,7 @@ def _same_row(a: DataFrame, b: DataFrame) -> Column:
 def new_rows(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -> DataFrame:
     """Rows of ``batch`` not yet kept in ``store`` (exact full-row repeats dropped),
     with their ``export_day``; written once."""
+    table = rows_table(spark, store)
 
     def build() -> DataFrame:
         rows = (
@@ -91,30 +71,25 @@ def new_rows(spark: SparkSession, store: str, batch: DataFrame, batch_id: int) -
             .withColumn("export_day", F.to_date("exported_at"))
             .withColumn("export_month", F.date_format("exported_at", "yyyy-MM"))
         )
-        kept = stored(spark, store, ROWS)
+        kept = table.before(batch_id)
         if kept is not None:
             # Only the export days of this batch can hold its repeats.
             days = [r[0] for r in rows.select("export_day").distinct().collect()]
             months = sorted({d.strftime("%Y-%m") for d in days})
-            earlier = kept.where(
-                (F.col("batch") != batch_id) & F.col("export_month").isin(months) & F.col("export_day").isin(days)
-            )
+            earlier = kept.where(F.col("export_month").isin(months) & F.col("export_day").isin(days))
             rows = rows.alias("a").join(earlier.alias("b"), _same_row(rows, earlier), "left_anti")
-        # Months are kept together as far as task sizes allow; a large month goes to several
-        # writers. Rows sorted by day give tight row-group statistics.
-        return rows.hint("rebalance", "export_month").sortWithinPartitions("export_month", "export_day")
+        return _by_export_day(rows)
 
-    target = write_once(spark, store, ROWS, batch_id, build, by="export_month")
-    return spark.read.schema(BATCH_ROWS_SCHEMA).parquet(target)
+    return table.add(batch_id, build)
 
 
 def apply_batch(
     spark: SparkSession, store: str, batch: DataFrame, batch_id: int, derived: dict[str, Callable[[DataFrame], DataFrame]]
 ) -> None:
-    """Keep the new rows of one micro-batch and write each derived contribution."""
+    """Keep the new rows of one micro-batch and merge what they add into each derived table."""
     fresh = new_rows(spark, store, batch, batch_id)
-    for name, build in derived.items():
-        write_once(spark, store, name, batch_id, lambda build=build: build(fresh))
+    for name, contribution in derived.items():
+        derived_table(spark, store, name).add(batch_id, lambda contribution=contribution: contribution(fresh))
 
 
 def run_stream(
@@ -150,7 +125,8 @@ def order_line_stream(spark: SparkSession, source: str, files_per_batch: int = 1
 
 def kept_lines(spark: SparkSession, store: str) -> DataFrame:
     """All kept rows, typed: one row per distinct raw row seen."""
-    rows = stored(spark, store, ROWS).select(*RAW_COLUMNS)
+    table = rows_table(spark, store)
+    rows = table.before(table.batches()).select(*RAW_COLUMNS)
     return type_lines(rows).drop("raw_order_date")
 
 
@@ -173,14 +149,25 @@ def daily_sales_delta(rows: DataFrame) -> DataFrame:
 
 def merged_daily_sales(spark: SparkSession, store: str) -> DataFrame:
     """GMV, lines and units per order day and warehouse over all batches so far."""
-    d = stored(spark, store, "daily_sales")
-    return d.groupBy("order_date", "warehouse_name").agg(
-        (F.sum("gmv_cents").cast("double") / 100.0).alias("gmv"),
-        F.sum("n_lines").alias("n_lines"),
-        F.sum("units").alias("units"),
+    d = derived_table(spark, store, "daily_sales").current()
+    return d.select("order_date", "warehouse_name", (F.col("gmv_cents").cast("double") / 100.0).alias("gmv"), "n_lines", "units")
+
+
+def sku_daily_delta(rows: DataFrame) -> DataFrame:
+    """Contribution of new rows to units and GMV per order day and SKU."""
+    typed = type_lines(rows.select(*RAW_COLUMNS)).where(F.col("order_date").isNotNull())
+    return typed.groupBy("order_date", "sku_id").agg(
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
+        F.coalesce(F.sum(cents(F.col("placed_gmv"))), F.lit(0)).alias("gmv_cents"),
     )
 
 
+def merged_sku_daily(spark: SparkSession, store: str) -> DataFrame:
+    """Units and GMV per order day and SKU over all batches so far."""
+    d = derived_table(spark, store, "sku_daily").current()
+    return d.select("order_date", "sku_id", "units", (F.col("gmv_cents").cast("double") / 100.0).alias("gmv"))
+
+
 def customer_delta(rows: DataFrame) -> DataFrame:
     """Contribution of new rows to each customer's last order day, lines and spend."""
     typed = type_lines(rows.select(*RAW_COLUMNS))
@@ -196,13 +183,9 @@ def customer_delta(rows: DataFrame) -> DataFrame:
 
 
 def merged_customers(spark: SparkSession, store: str) -> DataFrame:
-    """The customer table: the merge of every batch's contribution."""
-    d = stored(spark, store, "customers")
-    return d.groupBy("user_id").agg(
-        F.max("last_order_date").alias("last_order_date"),
-        F.sum("n_lines").alias("n_lines"),
-        (F.sum("monetary_cents").cast("double") / 100.0).alias("monetary"),
-    )
+    """The customer table as of the last batch."""
+    d = derived_table(spark, store, "customers").current()
+    return d.select("user_id", "last_order_date", "n_lines", (F.col("monetary_cents").cast("double") / 100.0).alias("monetary"))
 
 
 def order_lines_source(data_dir: str) -> str:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from table_files import data_dir
 from orderlens.plans import jobs
 from orderlens.sources import read_lines, read_raw_lines
-from orderlens.streaming import ingest
+from orderlens.streaming import blocks, ingest
 
-DERIVED = {"daily_sales": ingest.daily_sales_delta, "customers": ingest.customer_delta}
+DERIVED = {"daily_sales": ingest.daily_sales_delta, "customers": ingest.customer_delta, "sku_daily": ingest.sku_daily_delta}
 
 
 def run(spark, source, base):
@@ -75,11 +75,33 @@ def test_broken_off_writes_are_repeated_once(spark):
     once = tempfile.mkdtemp(prefix="stream-")
     ingest.apply_batch(spark, once, raw, 0, DERIVED)
     assert ingest.kept_lines(spark, store).count() == raw.dropDuplicates().count()
-    for merged in (ingest.merged_daily_sales, ingest.merged_customers):
+    for merged in (ingest.merged_daily_sales, ingest.merged_customers, ingest.merged_sku_daily):
         rows = [sorted(map(tuple, merged(spark, s).collect()), key=str) for s in (store, once)]
         assert rows[0] == rows[1] and rows[0]
 
 
+def test_many_batches_merge_into_few_blocks(spark, monkeypatch):
+    """Seven batches, one of them broken off while blocks are merged, give the one-batch tables from three blocks."""
+    monkeypatch.setattr(blocks, "FAN_IN", 2)
+    raw = read_raw_lines(spark, data_dir("sf0.001")).where("order_id % 5 = 0")
+    store, once = tempfile.mkdtemp(prefix="stream-"), tempfile.mkdtemp(prefix="stream-")
+    derived = {"sku_daily": ingest.sku_daily_delta}
+    for batch in range(7):
+        part = raw.where(f"pmod(xxhash64(order_id, sku_id), 7) in ({batch}, 0)")  # part 0 is delivered each time
+        if batch == 3:
+            with monkeypatch.context() as m, pytest.raises(Exception, match="lost"):
+                m.setitem(ingest.MERGES, "sku_daily", lambda rows: rows.withColumn("units", F.expr("cast(raise_error('lost') as bigint)")))
+                ingest.apply_batch(spark, store, part, batch, derived)
+            assert ingest.derived_table(spark, store, "sku_daily").batches() == 4
+        ingest.apply_batch(spark, store, part, batch, derived)
+    ingest.apply_batch(spark, once, raw, 0, derived)
+    rows = [sorted(map(tuple, ingest.merged_sku_daily(spark, s).collect())) for s in (store, once)]
+    assert rows[0] == rows[1] and rows[0]
+    for table in (ingest.derived_table(spark, store, "sku_daily"), ingest.rows_table(spark, store)):
+        folders = {f.split("/level=")[1].split("/attempt")[0] for f in table.before(7).inputFiles()}
+        assert table.batches() == 7 and folders == {"2/block=0", "1/block=2", "0/block=6"}
+
+
 def test_jobs_go_on_from_a_store(spark):
     store = tempfile.mkdtemp(prefix="stream-")
     first = jobs.stream_daily_sales(spark, data_dir("sf0.001"), store).collect()
