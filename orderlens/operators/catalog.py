@@ -10,9 +10,9 @@ from orderlens.sources.catalog import catalog_versions
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
 
-def lines_with_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each line with brand, category and list price of the catalog version in
-    force on its order day, and whether the SKU is in the catalog at all.
+def version_in_force(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each line, or group of lines, with ``_version``: brand, category and list price of the
+    catalog version in force on its order day. ``_versions`` is null for SKUs without any.
 
     The version in force is the latest one published on or before the order
     day. Versions become day intervals ``[from_day, to_day)``, where a version
@@ -37,11 +37,16 @@ def lines_with_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     def in_force(v):
         return (F.col("order_date") >= v["from_day"]) & (v["to_day"].isNull() | (F.col("order_date") < v["to_day"]))
 
-    lines = lines.select("order_id", "user_id", "order_date", "sku_id", "quantity", "placed_gmv")
     sizes = lines.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n"))
     j = join_by_key(lines, versions, "sku_id", sizes, "left")
-    j = j.withColumn("_version", F.get(F.filter("_versions", in_force), F.lit(0)))
-    return j.select(
+    return j.withColumn("_version", F.get(F.filter("_versions", in_force), F.lit(0)))
+
+
+def lines_with_catalog(lines: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each line with brand, category and list price of the catalog version in
+    force on its order day, and whether the SKU is in the catalog at all."""
+    lines = lines.select("order_id", "user_id", "order_date", "sku_id", "quantity", "placed_gmv")
+    return version_in_force(lines, catalog).select(
         "order_id",
         "user_id",
         "order_date",
