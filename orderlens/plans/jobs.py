@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 from orderlens.operators import (
     baskets,
     catalog,
+    churn,
     clv,
     cohorts,
     correlations,
+    cube,
     customers,
+    demand,
     grains,
+    migration,
     orders,
     pricing,
     profile,
+    recommendations,
     regions,
     skus,
     trends,
@@ -516,6 +521,35 @@ def build_shared_grains(spark: SparkSession, data_dir: str) -> DataFrame:
     return grains.write_grains(read_lines(spark, data_dir), run_dir(spark, "shared_grains"))
 
 
+# ---- Combined and forecast reports -----------------------------------------------
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers by RFM segment at each month's end and at the end of the month before."""
+    return migration.segment_migration(read_lines(spark, data_dir))
+
+
+def customer_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten SKUs each customer lacks that are most often bought with those it has."""
+    return recommendations.customer_recommendations(read_lines(spark, data_dir))
+
+
+def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales by month, region and category with all subtotals."""
+    sources = catalog_source.read_catalog(spark, data_dir), catalog_source.read_sites(spark, data_dir)
+    return cube.sales_cube(read_lines(spark, data_dir), *sources)
+
+
+def sku_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foretold and actual units of every SKU in the last three months; writes the forecast of the next three."""
+    return demand.sku_demand_forecast(read_lines(spark, data_dir), f"{run_dir(spark, 'sku_demand_forecast')}/coming_months")
+
+
+def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that a customer had stopped buying 90 days ago, and whether it had; writes that of all customers now."""
+    return churn.churn_forecast(read_lines(spark, data_dir), f"{run_dir(spark, 'churn_forecast')}/current_customers")
+
+
 # ---- Other definitions of the same measures ------------------------------------
 
 
