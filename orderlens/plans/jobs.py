@@ -29,6 +29,8 @@ from orderlens.operators import (
     profile,
     recommendations,
     regions,
+    returns,
+    sequences,
     skus,
     trends,
 )
@@ -550,6 +552,22 @@ def churn_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_forecast(read_lines(spark, data_dir), f"{run_dir(spark, 'churn_forecast')}/current_customers")
 
 
+def time_to_next_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of customers who have not returned some days after their first, second and later orders."""
+    return returns.time_to_next_order(read_lines(spark, data_dir))
+
+
+def buying_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's orders joined into spells parted by more than 90 days."""
+    return returns.buying_spells(read_lines(spark, data_dir))
+
+
+def frequent_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Brands that at least a fifth of all customers bought one after another."""
+    histories = sequences.brand_histories(read_lines(spark, data_dir), catalog_source.read_catalog(spark, data_dir))
+    return sequences.frequent_sequences(histories)
+
+
 # ---- Other definitions of the same measures ------------------------------------
 
 
