@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import broadcast_if_small, kept, read
+from orderlens.llm.tables import broadcast_if_small, kept, new_name, read
 
 WINDOW = 10
 # Windows held by every executor at a time, about 50 MB; more are joined in turns.
@@ -95,7 +95,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     hit = covered.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n_hit"))
     items = found.select("doc_id", F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item")).distinct()
     items = items.groupBy("doc_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    report = hit.join(items, "doc_id").withColumnRenamed("doc_id", "_doc")
+    items = items.withColumnRenamed("doc_id", "_doc")
+    report = hit.join(items, F.col("doc_id").eqNullSafe(F.col("_doc"))).drop("doc_id")
     sizes = docs.select("doc_id", F.size(words(F.col("text"))).cast("long").alias("n_words"))
     zero = F.lit(0).cast("long")
     return sizes.join(report, F.col("doc_id").eqNullSafe(F.col("_doc")), "left").select(
@@ -115,8 +116,9 @@ def without_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
     """
     texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
     found = kept(find_windows(texts, benchmark, window).select("doc_id").distinct(), "leaky-documents")
-    leaky = broadcast_if_small(found.withColumnRenamed("doc_id", "_leaky"))
-    return docs.join(leaky, F.xxhash64("text") == F.col("_leaky"), "left_anti")
+    text_id = new_name(docs, "_text_id")
+    leaky = broadcast_if_small(found.withColumnRenamed("doc_id", text_id))
+    return docs.join(leaky, F.xxhash64("text") == F.col(text_id), "left_anti")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

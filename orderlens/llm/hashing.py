@@ -94,7 +94,7 @@ def shingle_sets(
     left = firsts[1:][row] - np.arange(n)  # words from here to the end of the row
     scale = powers(BASE, k)
     h = np.zeros(n, np.uint64)
-    for i in range(k):
+    for i in range(min(k, n)):
         h[: n - i] += np.where(left[: n - i] > i, words[i:] * scale[i + 1], np.uint64(0))
     whole = np.zeros(n, bool)
     whole[firsts[:-1][(counts > 0) & (counts < k)]] = True

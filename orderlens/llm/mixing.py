@@ -118,7 +118,10 @@ def draw_copies(docs: DataFrame, size: Column, seed: int = 17, **shares) -> Data
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
-    """The mix itself: each document once per copy taken, copies numbered from 1 in ``copy_no``."""
+    """The mix itself: each document once per copy taken, copies numbered from 1 in ``copy_no``.
+
+    A column of that name that ``docs`` has already is replaced.
+    """
     names = [c for c in docs.columns if c != "copy_no"]
     drawn = draw_copies(docs.select(*names), n_words(F.col("text")), **options)
     drawn = drawn.filter("_mix_copies > 0")

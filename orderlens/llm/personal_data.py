@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.tables import broadcast_if_small, kept, read
+from orderlens.llm.tables import broadcast_if_small, kept, new_name, read
 
 KINDS = ("email", "ip", "card", "phone")
 FOUND = "context"  # identifiers found by their context alone
@@ -162,8 +162,9 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
     Of identifiers that overlap, the first and longest names the whole stretch.
     A column ``n_chars`` is brought up to date. Null texts stay null.
     """
-    found = personal_spans(docs).filter(F.size("found") > 0).select("text_id", "found").groupBy("text_id").agg(F.first("found").alias("_found"))
-    found = broadcast_if_small(kept(found.withColumnRenamed("text_id", "_text_id"), "identifiers"), array="_found")
+    found = personal_spans(docs).filter(F.size("found") > 0).select("text_id", "found").groupBy("text_id").agg(F.first("found").alias("found"))
+    text_id, spans = new_name(docs, "_text_id"), new_name(docs, "_found")
+    found = broadcast_if_small(kept(found, "identifiers"), array="found").withColumnsRenamed({"text_id": text_id, "found": spans})
 
     @F.pandas_udf("string")
     def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
@@ -180,7 +181,7 @@ def without_personal_data(docs: DataFrame) -> DataFrame:
 
         return pd.Series([one(*row) for row in zip(texts, found)], dtype=object)
 
-    clean = docs.join(found, F.xxhash64("text") == F.col("_text_id"), "left").withColumn("text", mask("text", "_found"))
+    clean = docs.join(found, F.xxhash64("text") == F.col(text_id), "left").withColumn("text", mask("text", spans))
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return clean.select(*docs.columns)

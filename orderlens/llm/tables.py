@@ -23,6 +23,14 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def new_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 @contextmanager
 def small_batches(spark: SparkSession) -> Iterator[None]:
     """Python functions of queries that run inside get at most ``BATCH_ROWS`` rows at a time."""

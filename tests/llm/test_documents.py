@@ -72,6 +72,27 @@ def test_documents_without_own_ids_are_judged_by_their_texts(spark):
     assert Counter(map(tuple, clean)) == Counter(rows[:2] + rows[3:])
 
 
+def test_stages_keep_columns_with_any_name(spark):
+    """Input columns named like the stages' own helper columns come out unchanged."""
+    leak, copied = made_up_text(40, 30), made_up_text(41, 60)
+    names = ["_doc", "_text_id", "_found", "_leaky", "_id"]
+    texts = [leak, copied, copied, "write to a@example.org", None]  # an address made up for the test
+    docs = spark.createDataFrame([(i, t, *[f"{n}{i}" for n in names]) for i, t in enumerate(texts)], ["doc_id", "text", *names])
+    items = spark.createDataFrame([(1, leak)], "item_id long, text string")
+    left = decontamination.without_benchmark(near_duplicates.without_near_duplicates(docs), items)
+    found = personal_data.without_personal_data(left)
+    assert found.columns == docs.columns
+    rows = {r.doc_id: tuple(r)[1:] for r in found.collect()}
+    assert rows == {i: (t, *[f"{n}{i}" for n in names]) for i, t in ((1, copied), (3, "write to <email>"), (4, None))}
+
+
+def test_leaks_without_an_id_are_reported(spark):
+    leak = made_up_text(40, 30)
+    docs = spark.createDataFrame([(None, leak), (1, made_up_text(41, 30))], "doc_id long, text string")
+    found = decontamination.contamination(docs, spark.createDataFrame([(5, leak)], "item_id long, text string"))
+    assert {(r.doc_id, r.n_hit, r.n_items, r.contaminated) for r in found.collect()} == {(None, 30, 1, True), (1, 0, 0, False)}
+
+
 @pytest.mark.parametrize("stretches", [1, 10_000])
 def test_repeated_passages_match_every_window(spark, monkeypatch, stretches):
     monkeypatch.setattr(repeated_passages, "STRETCHES", stretches)
