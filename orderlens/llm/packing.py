@@ -11,7 +11,6 @@ is shuffled, and no document has to fit anywhere.
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
