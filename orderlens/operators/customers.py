@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.columns import line_count, money_sum
 from orderlens.functions.joins import join_by_key
 from orderlens.functions.ordering import global_positions, id_spread
-from orderlens.functions.stats import bin_from_edges, quantile_bins, quantile_edges_by_column
+from orderlens.functions.stats import bin_from_edges, quantile_edges_by_column
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 from orderlens.sources.workspace import checkpoint_root
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import cents, line_count, money_sum, money_sum_cents, safe_corr, unit_price
+from orderlens.functions.columns import line_count, money_sum, money_sum_cents, safe_corr, unit_price
 from orderlens.functions.stats import describe, describe_weighted, exact_quantiles
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
