@@ -255,4 +255,6 @@ def without_repeats(docs: DataFrame) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every text in ``documents`` without its repeated passages, as a digest."""
     cut = without_repeats(read(spark, data_dir, "documents"))
-    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    digests = cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    # Written here, so that Python gets whole texts in small batches.
+    return kept(digests, "passage-digests")
