@@ -32,26 +32,26 @@ def new_name(df: DataFrame, name: str) -> str:
 
 
 @contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """Python functions of queries that run inside get at most ``BATCH_ROWS`` rows at a time."""
+def small_batches(spark: SparkSession, rows: int = BATCH_ROWS) -> Iterator[None]:
+    """Python functions of queries that run inside get at most ``rows`` rows at a time."""
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
-    if not 0 < int(before) <= BATCH_ROWS:
-        spark.conf.set(setting, BATCH_ROWS)
+    if not 0 < int(before) <= rows:
+        spark.conf.set(setting, rows)
     try:
         yield
     finally:
         spark.conf.set(setting, before)
 
 
-def kept(df: DataFrame, name: str) -> DataFrame:
+def kept(df: DataFrame, name: str, batch_rows: int = BATCH_ROWS) -> DataFrame:
     """``df`` written once to the shared folder and read back.
 
     The rows survive lost executors and are not computed again by later steps.
     """
     spark = df.sparkSession
     path = run_dir(spark, name)
-    with small_batches(spark):
+    with small_batches(spark, batch_rows):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

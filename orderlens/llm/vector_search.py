@@ -16,7 +16,9 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.tables import kept, read
@@ -114,31 +116,72 @@ def search(queries: np.ndarray, query_ids: np.ndarray, data: np.ndarray, ids: np
             best.add(q.start, q.end, scores, ids[d.start : d.end])
 
     meet(q_root, d_root)
-    row, place = np.nonzero(best.score > -np.inf)
+    row, place = np.nonzero((best.score > -np.inf) & (best.score >= worst[:, None]))
     return pd.DataFrame({"query_id": query_ids[row], "vec_id": best.id[row, place], "score": best.score[row, place].astype(np.int64)})
 
 
-def _matrix(rows: list[list[int]], width: int) -> np.ndarray:
+def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Vectors as rows; shorter ones end in zeros."""
-    out = np.zeros((len(rows), width))
-    for i, row in enumerate(rows):
-        out[i, : len(row)] = row
+    sizes = pc.list_value_length(vectors).to_numpy(zero_copy_only=False).astype(np.int64)
+    out = np.zeros((len(vectors), width), np.int32)
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    out[np.repeat(np.arange(len(sizes)), sizes), place] = vectors.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
-def _blocks(vectors: DataFrame, pivots: np.ndarray, size: int) -> DataFrame:
-    """(block, rows): vectors near one pivot, dealt into as many blocks as keep each near ``size``."""
-    @F.pandas_udf("int")
-    def nearest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _with_cells(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
+    """``vectors`` (vec_id, vector) with the number of the nearest pivot, ``cell``."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            points = _matrix(batch.tolist(), pivots.shape[1])
-            yield pd.Series(((pivots**2).sum(axis=1) - 2 * points @ pivots.T).argmin(axis=1)) if len(batch) else pd.Series([], dtype=int)
+            away = (pivots**2).sum(axis=1) - 2 * _matrix(batch.column("vector"), pivots.shape[1]) @ pivots.T
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(away.argmin(axis=1), pa.int32())], ["vec_id", "vector", "cell"])
+
+    return vectors.select("vec_id", "vector").mapInArrow(nearest, "vec_id long, vector array<long>, cell int")
+
+
+def _blocks(cells: DataFrame, width: int, size: int) -> tuple[DataFrame, dict[int, int]]:
+    """(block, ids, points): vectors of one cell, dealt into as many blocks as keep each near ``size``.
 
-    cells = kept(vectors.withColumn("cell", nearest("vector")), "vector-cells")
+    A block is one row, its ids and its matrix as bytes. Blocks are named by cell and part;
+    the number of parts of each cell comes with them.
+    """
     counts = {r["cell"]: r["count"] for r in cells.groupBy("cell").count().collect()}
-    parts = F.element_at(F.create_map(*[F.lit(x) for c, n in counts.items() for x in (c, max(1, -(-n // size)))]), F.col("cell"))
-    block = F.concat_ws("-", "cell", F.pmod(F.xxhash64("vec_id"), parts))
-    return cells.groupBy(block.alias("block")).agg(F.collect_list(F.struct("vec_id", "vector")).alias("rows"))
+    parts = {cell: max(1, -(-n // size)) for cell, n in counts.items()}
+    block = F.concat_ws("-", "cell", F.pmod(F.xxhash64("vec_id"), _by_cell(parts, F.col("cell"))))
+
+    def pack(rows: pa.Table) -> pa.Table:
+        ids, vectors = (pa.concat_arrays(rows.column(c).chunks) for c in ("vec_id", "vector"))
+        columns = [rows.column("block")[0].as_py(), ids.to_numpy().tobytes(), _matrix(vectors, width).tobytes()]
+        return pa.table([[value] for value in columns], ["block", "ids", "points"])
+
+    rows = cells.select(block.alias("block"), "vec_id", "vector")
+    return rows.groupBy("block").applyInArrow(pack, "block string, ids binary, points binary"), parts
+
+
+def _by_cell(numbers: dict[int, int], cell: Column) -> Column:
+    """The number of a cell. There are at most ``PIVOTS`` of them, so they fit into the query."""
+    return F.element_at(F.create_map(*[F.lit(x) for pair in sorted(numbers.items()) for x in pair]), cell)
+
+
+def _scores(pairs: DataFrame, width: int, k: int, name: str) -> DataFrame:
+    """(query_block, query_id, vec_id, score): what each pair of a query block and a data block finds."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = {c: batch.column(c)[i] for c in batch.schema.names}
+                ids, asked = (np.frombuffer(row[c].as_buffer(), np.int64) for c in ("ids", "query_ids"))
+                points, queries = (np.frombuffer(row[c].as_buffer(), np.int32).reshape(-1, width).astype(float) for c in ("points", "queries"))
+                floor = {r["query_id"]: r["worst"] for r in row["floors"].as_py() or []}
+                worst = np.array([floor.get(q, -np.inf) for q in asked.tolist()], float)
+                found = search(queries, asked, points, ids, k, worst)
+                found.insert(0, "query_block", row["query_block"].as_py())
+                yield pa.RecordBatch.from_pandas(found, schema, preserve_index=False)
+
+    schema = pa.schema([("query_block", pa.string()), ("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())])
+    pairs = pairs.select("query_block", "query_ids", "queries", "ids", "points", "floors")
+    return kept(pairs.mapInArrow(meet, "query_block string, query_id long, vec_id long, score long"), name, batch_rows=1)
 
 
 def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
@@ -147,54 +190,41 @@ def top_inner_products(vectors: DataFrame, is_query: Column, k: int = 20) -> Dat
     ``vectors`` has vec_id and vector, an array of integers below 2^20 or so, for
     which sums of products are exact. Equal scores go to the smaller vec_id. Fewer
     than k other vectors give fewer rows. Vectors of differing length count as
-    ending in zeros.
+    ending in zeros. Rows without an id or a vector take no part.
     """
-    vectors = kept(vectors.filter("vec_id is not null"), "vectors")
+    vectors = kept(vectors.filter("vec_id is not null and vector is not null"), "vectors")
     width, total = vectors.agg(F.max(F.size("vector")), F.count(F.lit(1))).first()
     schema = "query_id long, rank int, vec_id long, score long"
     if not total:
         return vectors.sparkSession.createDataFrame([], schema)
     # Any pivots are right; those of a fixed number of vectors, spread by hash, follow the data well enough.
     some = [r["vector"] for r in vectors.orderBy(F.xxhash64("vec_id")).limit(PIVOTS).collect()]
-    pivots = _matrix(some, width)
-    data = kept(_blocks(vectors, pivots, DATA_BLOCK), "data-blocks")
-    queries = vectors.filter(is_query)
-    queries = kept(_blocks(queries, pivots, QUERY_BLOCK), "query-blocks").select(
-        F.col("block").alias("query_block"), F.col("rows").alias("queries")
-    )
-
-    @F.pandas_udf("array<struct<query_id: long, vec_id: long, score: long>>")
-    def meet(pairs: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
-        for asked, found, floors in pairs:
-            out = []
-            for q, d, floor in zip(asked, found, floors):
-                ids = [np.array([r["vec_id"] for r in rows], np.int64) for rows in (q, d)]
-                points = [_matrix([r["vector"] for r in rows], width) for rows in (q, d)]
-                floor = {r["query_id"]: r["worst"] for r in floor} if floor is not None else {}
-                worst = np.array([floor.get(i, -np.inf) for i in ids[0]], float)
-                out.append(search(points[0], ids[0], points[1], ids[1], k, worst).to_dict("records"))
-            yield pd.Series(out)
-
-    names = [r["block"] for r in data.select("block").collect()]
-    near = lambda block: F.split(block, "-")[0]
-    first = {}
-    for name in sorted(names):
-        first.setdefault(name.split("-")[0], name)
-    home = F.coalesce(F.element_at(F.create_map(*[F.lit(x) for pair in first.items() for x in pair]), near(F.col("query_block"))), F.lit(names[0]))
-    begun = queries.withColumn("block", home).join(data, "block")
-    floors = F.lit(None).cast("array<struct<query_id: long, worst: long>>")
-    begun = kept(begun.select("query_block", "block", F.explode(meet("queries", "rows", floors)).alias("r")).select("query_block", "block", "r.*"), "first-scores")
+    pivots = _matrix(pa.array(some, pa.list_(pa.int64())), width).astype(float)
+    data, parts = _blocks(kept(_with_cells(vectors, pivots), "vector-cells"), width, DATA_BLOCK)
+    data = kept(data, "data-blocks")
+    asked = kept(_with_cells(vectors.filter(is_query), pivots), "query-cells")
+    if asked.isEmpty():
+        return vectors.sparkSession.createDataFrame([], schema)
+    queries = kept(_blocks(asked, width, QUERY_BLOCK)[0], "query-blocks")
+    queries = queries.select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"), F.col("points").alias("queries"))
+
+    # A query's own cell promises most. It is never empty, since the query is in it.
+    home = F.concat(F.split("query_block", "-")[0], F.lit("-0"))
+    floors = F.lit(None).cast("array<struct<query_id: long, worst: long>>").alias("floors")
+    begun = _scores(queries.withColumn("block", home).join(data, "block").select("*", floors), width, k, "first-scores")
     worst = begun.groupBy("query_block", "query_id").agg(F.min("score").alias("worst"), F.count(F.lit(1)).alias("n")).filter(F.col("n") >= k)
     worst = worst.groupBy("query_block").agg(F.collect_list(F.struct("query_id", "worst")).alias("floors"))
-    others = queries.join(worst, "query_block", "left").withColumn("home", home)
-    others = others.withColumn("block", F.explode(F.array(*map(F.lit, names)))).filter("block != home")
-    rest = others.repartition("query_block", "block").join(data, "block").select(F.explode(meet("queries", "rows", "floors")).alias("r")).select("r.*")
-    # The best k of a query are a partial aggregate, so no task holds more than a few blocks' worth of a query.
-    everything = begun.select("query_id", "vec_id", "score").unionByName(rest)
-    ranked = everything.groupBy("query_id").agg(F.slice(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("s"), "vec_id"))), 1, k).alias("best"))
-    return ranked.select("query_id", F.posexplode("best").alias("place", "b")).select(
-        "query_id", (F.col("place") + 1).cast("int").alias("rank"), "b.vec_id", (-F.col("b.s")).alias("score")
-    )
+    # Names of all pairs first; the blocks themselves join them afterwards.
+    pairs = queries.select("query_block", F.explode(F.array(*map(F.lit, sorted(parts)))).alias("cell"))
+    pairs = pairs.withColumn("part", F.explode(F.sequence(F.lit(0), _by_cell(parts, F.col("cell")) - 1)))
+    pairs = pairs.select("query_block", F.concat_ws("-", "cell", "part").alias("block")).filter(F.col("block") != home)
+    pairs = pairs.repartition(2 * vectors.sparkSession.sparkContext.defaultParallelism)  # each is much work, however short its row
+    others = pairs.join(data, "block").join(queries, "query_block").join(worst, "query_block", "left")
+    rest = _scores(others, width, k, "other-scores")
+    # Blocks return only what beats the first scores, at most k rows of a query each.
+    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = begun.unionByName(rest).withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
