@@ -88,7 +88,8 @@ def word_view(texts: pa.Array) -> Features:
     for _, n, data, offsets in slices(texts):
         words, found = word_hashes(data, offsets, BETWEEN)
         rows = np.repeat(np.arange(n) << WORD_BITS, found)
-        distinct = np.unique(rows + (words >> np.uint64(64 - WORD_BITS)).astype(np.int64))
+        distinct = np.sort(rows + (words >> np.uint64(64 - WORD_BITS)).astype(np.int64))
+        distinct = distinct[np.diff(distinct, prepend=-1) > 0]
         counts.append(np.bincount(distinct >> WORD_BITS, minlength=n))
         places.append(distinct & (SIZES["words"] - 1))
     return Features(np.concatenate(counts), np.concatenate(places))
@@ -101,9 +102,10 @@ def page_view(batch: pa.RecordBatch) -> Features:
         size = np.maximum(np.diff(offsets), 1)
         shares = []
         for kind in BYTE_KINDS:
-            is_kind = np.zeros(256, np.int64)
+            is_kind = np.zeros(256, np.uint8)
             is_kind[list(kind.encode())] = 1
-            total = np.concatenate([[0], np.cumsum(is_kind[data])])
+            total = np.zeros(len(data) + 1, np.int64)
+            np.cumsum(is_kind[data], out=total[1:])
             shares.append((total[offsets[1:]] - total[offsets[:-1]]) / size)
         lines = np.log(size / (shares[-1] * size + 1))
         parts.append(np.stack([np.log(size) / 10, lines / 10, *shares], axis=1))
@@ -234,7 +236,8 @@ def _teach(docs: DataFrame, model: QualityModel, labelled: np.ndarray) -> dict[s
                 good = _probability(odds[teacher])
                 sure = ((good >= SURE) | (good <= 1 - SURE)).astype(float)
                 every = np.ones(batch.num_rows)
-                seen[view] += [*x[view].totals(every, SIZES[view]), batch.num_rows, sure.sum()]
+                seen[view][:-2] += x[view].totals(every, SIZES[view])
+                seen[view][-2:] += batch.num_rows, sure.sum()
                 slope[view][:-1] += getattr(model, view).slope(x[view], good > 0.5, sure)
         for view in SIZES:
             place = np.flatnonzero(seen[view])
