@@ -53,6 +53,16 @@ def test_blocks_hold_a_bounded_number_of_shingles(spark):
     assert [tuple(r) for r in near_duplicates.region_blocks(members).collect()] == [(0, 3)]
 
 
+def test_a_shared_phrase_makes_no_region(spark):
+    phrase, near = made_up_text(50, 20), made_up_text(51, 300)
+    texts = [f"{phrase} {made_up_text(seed, 280)}" for seed in (52, 53)] + [near, near + " end"]
+    docs = documents(spark, texts)
+    classes = spark.sparkContext.broadcast(near_duplicates.frequency_classes(docs))
+    sets = near_duplicates.describe_sets(docs, classes).cache()
+    found = near_duplicates.regions(sets).join(sets.filter("kind = 'doc'"), F.col("node") == F.col("set_id"))
+    assert sorted(r.doc_id for r in found.collect()) == [2, 3]
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, odd_texts())
     left = near_duplicates.without_near_duplicates(docs.union(docs.filter("doc_id = 12")))
