@@ -1,4 +1,4 @@
-"""Joins of very many rows to a table by key, in which the rows of a hot key are split."""
+"""Joins of very many rows to a table by key, in which the rows of a hot key are split, and even parts by key."""
 
 from __future__ import annotations
 
@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 ROWS_PER_PART = 1_000_000
 # Rows without a key match nothing and may go anywhere.
 NULL_PARTS = 1024
+# Rows of one part when a table is dealt by a key with few rows each.
+ROWS_PER_DEAL = 250_000
+
+
+def deal_by_key(rows: DataFrame, key: str, n: int) -> DataFrame:
+    """``rows``, about ``n`` of them, with those of each ``key`` in one partition.
+
+    The number of partitions grows with the table, so what a task holds doesn't. For
+    keys that have few rows each, such as orders.
+    """
+    return rows.repartition(max(1, -(-n // ROWS_PER_DEAL)), key)
 
 
 def join_by_key(

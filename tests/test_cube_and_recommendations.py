@@ -19,6 +19,14 @@ def test_cube_matches_separate_aggregates(spark, folder):
     assert_same(found, duck(path), cube.SALES_CUBE_SQL, key=["level", "month", "region", "category"], rel=1e-9)
 
 
+def test_cube_counts_each_order_where_its_rows_are(spark, capsys):
+    """Distinct counts over all levels at once would copy every order 24 times into a shuffle."""
+    path = data_dir("sf0.001")
+    cube.sales_cube(read_lines(spark, path), read_catalog(spark, path), read_sites(spark, path)).explain(True)
+    plan = capsys.readouterr().out
+    assert "count(distinct" not in plan.lower() and "REPARTITION_BY_NUM" in plan
+
+
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])
 def test_recommendations_match_all_pairs(spark, folder):
     found = recommendations.customer_recommendations(read_lines(spark, data_dir(folder)))
