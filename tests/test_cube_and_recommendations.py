@@ -41,3 +41,13 @@ def test_a_customer_who_has_nearly_everything(spark):
     found = recommendations.customer_recommendations(lines, n=3).where("user_id = 1").orderBy("rank").collect()
     assert [(r.rank, r.sku_id) for r in found] == [(1, "s61"), (2, "s62"), (3, "s63")]
     assert recommendations.customer_recommendations(lines.where(F.lit(False))).count() == 0
+
+
+def test_lists_are_left_when_their_next_partner_is_no_better(spark, tmp_path, monkeypatch):
+    """SKU s00 has 70 equal partners; a customer who has it needs the first one only."""
+    monkeypatch.setattr(recommendations, "run_dir", lambda *_: str(tmp_path / "run"))
+    rows = [(i, 2, sku, 1) for i in range(1, 71) for sku in ("s00", f"s{i:02d}")] + [(99, 1, "s00", 1)]
+    lines = spark.createDataFrame(rows, "order_id long, user_id long, sku_id string, quantity long")
+    found = recommendations.customer_recommendations(lines, n=1).where("user_id = 1").collect()
+    assert [(r.rank, r.sku_id) for r in found] == [(1, "s01")]
+    assert spark.read.parquet(str(tmp_path / "run" / "open-0")).where("user_id = 1").count() == 0
