@@ -15,14 +15,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import line_count, money_sum, money_sum_cents, safe_corr, unit_price
+from orderlens.functions.joins import deal_by_key
 from orderlens.functions.stats import describe, describe_weighted, exact_quantiles
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
 
 def order_summary(lines: DataFrame) -> DataFrame:
-    """One row per order: units, distinct SKUs, line count and exact GMV."""
+    """One row per order: units, distinct SKUs, line count and exact GMV.
+
+    The lines are dealt by order, a bounded number to a task, and moved once.
+    """
+    used = [c for c in ("order_id", "sku_id", "quantity", "placed_gmv", "n_lines") if c in lines.columns]
     return (
-        lines.where(F.col("order_id").isNotNull())
+        deal_by_key(lines.where(F.col("order_id").isNotNull()).select(*used), "order_id", lines.count())
         .groupBy("order_id")
         .agg(
             F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
