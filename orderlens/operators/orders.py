@@ -39,8 +39,9 @@ def order_summary(lines: DataFrame) -> DataFrame:
 
 
 def order_size_summary(lines: DataFrame) -> DataFrame:
-    """Summary statistics of units per order."""
-    return describe(order_summary(lines), "units")
+    """Summary statistics of units per order, taken from the few different sizes."""
+    sizes = order_summary(lines).groupBy("units").agg(F.count(F.lit(1)).alias("n_orders"))
+    return describe_weighted(sizes, "units", "n_orders")
 
 
 def order_size_distribution(lines: DataFrame) -> DataFrame:
@@ -169,9 +170,9 @@ def sku_diversity_summary(lines: DataFrame) -> DataFrame:
     """Summary of distinct SKUs per order, weighted by lines.
 
     Each order stands for as many copies of its count as it has lines, so the
-    statistics are computed on the order grain with line weights.
+    statistics are computed on the few different counts with line weights.
     """
-    return describe_weighted(order_summary(lines), "unique_skus", "n_lines")
+    return describe_weighted(sku_diversity(lines), "unique_skus", "n")
 
 
 # ---- Independent SQL (DuckDB), used by the tests to state each result ----
