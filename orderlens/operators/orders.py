@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import line_count, money_sum, money_sum_cents, safe_corr, unit_price
+from orderlens.functions.columns import cents, line_count, money_sum, safe_corr, unit_price
 from orderlens.functions.joins import deal_by_key
 from orderlens.functions.stats import describe, describe_weighted, exact_quantiles
 from orderlens.sources.order_lines import TYPED_LINES_SQL
@@ -23,8 +23,11 @@ from orderlens.sources.order_lines import TYPED_LINES_SQL
 def order_summary(lines: DataFrame) -> DataFrame:
     """One row per order: units, distinct SKUs, line count and exact GMV.
 
-    The lines are dealt by order, a bounded number to a task, and moved once.
+    The lines are dealt by order, a bounded number to a task, and moved once. A summary
+    that was made before comes back as it is, so reports can share one.
     """
+    if "unique_skus" in lines.columns:
+        return lines
     used = [c for c in ("order_id", "sku_id", "quantity", "placed_gmv", "n_lines") if c in lines.columns]
     return (
         deal_by_key(lines.where(F.col("order_id").isNotNull()).select(*used), "order_id", lines.count())
@@ -92,11 +95,7 @@ def multi_item_share(lines: DataFrame) -> DataFrame:
 
 def multi_item_gmv_share(lines: DataFrame) -> DataFrame:
     """Percent of all order GMV from single-SKU and from multi-SKU orders."""
-    o = (
-        lines.where(F.col("order_id").isNotNull())
-        .groupBy("order_id")
-        .agg(F.count_distinct("sku_id").alias("unique_skus"), money_sum_cents(F.col("placed_gmv")).alias("_c"))
-    )
+    o = order_summary(lines).select("unique_skus", cents(F.col("gmv")).alias("_c"))
     by = o.groupBy((F.col("unique_skus") > 1).alias("is_multi_item")).agg(F.sum("_c").alias("_c"))
     total = F.sum("_c").over(Window.partitionBy())
     return by.select("is_multi_item", F.try_divide(100.0 * F.col("_c"), total.cast("double")).alias("gmv_pct"))

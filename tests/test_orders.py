@@ -11,3 +11,9 @@ def test_an_order_summary_has_one_exchange(spark, capsys):
     orders.order_summary(read_lines(spark, data_dir("sf0.001"))).explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange ") == 1 and "REPARTITION_BY_NUM" in plan
+
+
+def test_a_written_summary_is_not_made_again(spark):
+    summary = orders.order_summary(read_lines(spark, data_dir("sf0.001")))
+    assert orders.order_summary(summary) is summary
+    assert orders.multi_item_share(summary).first() == orders.multi_item_share(read_lines(spark, data_dir("sf0.001"))).first()
