@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import cents, line_count, money_sum, month_start
+from orderlens.functions.joins import ROWS_PER_DEAL, deal_by_key
 from orderlens.sources.order_lines import TYPED_LINES_SQL
 
 VISIT_KEYS = ["order_id", "user_id", "order_date", "warehouse_name"]
@@ -51,10 +52,12 @@ def _keyed(groups: DataFrame, keys: dict[str, Column], *more: Column) -> DataFra
 def keyed_grains(groups: LineGroups) -> dict[str, DataFrame]:
     """The keyed tables, each without the lines that lack a part of its key."""
     order, sku, day = F.col("order_id"), F.col("sku_id"), F.col("order_date")
+    by_order = groups.items.where(order.isNotNull()).select("order_id", "sku_id", "n_lines", "quantity", "placed_gmv")
+    by_order = deal_by_key(by_order, "order_id", groups.items.count())
     bought = [F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")]
     return {
         "customer": _keyed(groups.visits, {"user_id": F.col("user_id")}, *bought, F.count_distinct("order_id").alias("n_orders")),
-        "order": _keyed(groups.items, {"order_id": order}, F.count_distinct("sku_id").alias("n_skus")),
+        "order": _keyed(by_order, {"order_id": order}, F.count_distinct("sku_id").alias("n_skus")),
         "order_sku": _keyed(groups.items, {"order_id": order, "sku_id": sku}),
         "day": _keyed(groups.days, {"order_date": day}),
         "sku_month": _keyed(groups.items, {"sku_id": sku, "month": month_start(day)}),
@@ -71,10 +74,19 @@ class LineGroups:
 
 
 def write_line_groups(lines: DataFrame, out: str) -> LineGroups:
-    """Write the three groupings below the folder ``out`` and return them as read back."""
-    spark, found, rows = lines.sparkSession, {}, lines
+    """Write the three groupings below the folder ``out`` and return them as read back.
+
+    The lines of an order are written next to each other, so that later groupings shrink
+    before they are shuffled. Lines without an order are spread by their other keys.
+    """
+    spark, found = lines.sparkSession, {}
+    spread = F.when(F.col("order_id").isNull(), F.xxhash64("user_id", "order_date", "warehouse_name", "sku_id"))
+    parts = max(1, -(-lines.count() // ROWS_PER_DEAL))
+    rows = lines.select(*ITEM_KEYS, "quantity", "placed_gmv", spread.alias("_spread")).repartition(parts, "order_id", "_spread")
     for name, keys in {"items": ITEM_KEYS, "visits": VISIT_KEYS, "days": ["order_date"]}.items():
-        line_groups(rows, keys).write.mode("errorifexists").parquet(f"{out}/{name}")
+        # The spread follows from the keys, so it splits no group.
+        grouped = line_groups(rows, [*keys, "_spread"]).drop("_spread") if name == "items" else line_groups(rows, keys)
+        grouped.write.mode("errorifexists").parquet(f"{out}/{name}")
         rows = found[name] = spark.read.parquet(f"{out}/{name}")
     return LineGroups(**found)
 
