@@ -25,7 +25,8 @@ def brand_histories(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     dated = lines.where(F.col("user_id").isNotNull() & F.col("order_date").isNotNull())
     items = dated.groupBy("user_id", "order_date", "sku_id").agg((F.coalesce(F.sum("quantity"), F.lit(0)) > 0).alias("bought"))
-    sizes = items.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n"))
+    # Lines are at least as many as items, and counted without grouping them first.
+    sizes = dated.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n"))
     branded = join_by_key(items, current_brands(catalog), "sku_id", sizes, "left")
     baskets = branded.groupBy("user_id", "order_date").agg(F.array_sort(F.collect_set(F.when(F.col("bought"), F.col("brand")))).alias("brands"))
     days = F.when(F.size("brands") > 0, F.struct("order_date", "brands"))
