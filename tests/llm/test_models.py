@@ -103,3 +103,15 @@ def test_vector_search_is_exact(spark, monkeypatch, kind):
     assert {tuple(r) for r in found} == expected
     assert vector_search.top_inner_products(vectors.limit(0), F.lit(True)).count() == 0
     assert vector_search.top_inner_products(vectors.limit(1), F.lit(True)).count() == 0
+
+
+def test_points_that_hardly_part_stay_in_few_nodes():
+    points = np.random.default_rng(3).normal(size=(8_000, 64))
+    order, root = vector_search.cover_tree(points)
+    nodes, sizes = [root], []
+    while nodes:
+        node = nodes.pop()
+        nodes += node.children
+        sizes += [] if node.children else [node.end - node.start]
+        assert np.linalg.norm(points[order[node.start : node.end]] - node.centre, axis=1).max() <= node.radius + 1e-9
+    assert sum(sizes) == 8_000 and np.median(sizes) > 100
