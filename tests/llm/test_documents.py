@@ -63,6 +63,13 @@ def test_a_shared_phrase_makes_no_region(spark):
     assert sorted(r.doc_id for r in found.collect()) == [2, 3]
 
 
+def test_a_shared_part_makes_no_region(spark):
+    part = made_up_text(50, 800)
+    docs = documents(spark, [f"{part} {made_up_text(i, 1200)}" for i in range(2)]).withColumn("text_id", F.xxhash64("text"))
+    classes = spark.sparkContext.broadcast(near_duplicates.frequency_classes(docs))
+    assert near_duplicates.regions(near_duplicates.describe_sets(docs, classes).cache()).count() == 0
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = documents(spark, odd_texts())
     left = near_duplicates.without_near_duplicates(docs.union(docs.filter("doc_id = 12")))
