@@ -196,6 +196,35 @@ def _count_passages(parts: DataFrame) -> DataFrame:
     return runs.select("text_id", "first", "last")
 
 
+def covered_runs(spans: pa.ListArray) -> pa.ListArray:
+    """The byte runs that passages starting from first to last cover, merged in each row: start, end, start, end, ..."""
+    row = np.repeat(np.arange(len(spans)), spans.value_lengths().to_numpy())
+    first, last = (spans.flatten().field(c).to_numpy().astype(np.int64) for c in ("first", "last"))
+    # Rows are laid one after the other, too far apart to touch.
+    start, end = (row << 32) + first, (row << 32) + last + PASSAGE
+    order = np.argsort(start)
+    start, end = start[order], np.maximum.accumulate(end[order])
+    new = np.ones(len(start), bool)
+    new[1:] = start[1:] > end[:-1]
+    closes = np.append(new[1:], True)[: len(start)]
+    edges = np.stack([start[new], end[closes]], axis=1).ravel()
+    offsets = np.searchsorted(edges >> 32, np.arange(len(spans) + 1))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(edges & 0xFFFFFFFF, pa.int32()))
+
+
+def repeated_runs(texts: DataFrame) -> DataFrame:
+    """(text_id, edges): the byte runs of each text that repeated passages cover, as start, end, start, end, ...
+
+    A long passage has a stretch every 76 bytes, but is one run: what is sent to the texts stays small.
+    """
+
+    def merge(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch.column("text_id"), covered_runs(batch.column("spans"))], ["text_id", "edges"])
+
+    return repeated_spans(texts).mapInArrow(merge, "text_id long, edges array<int>")
+
+
 def repeated_spans(texts: DataFrame) -> DataFrame:
     """(text_id, spans): starts of repeated passages of each text, as an array of (first, last)."""
     gram, stretch = Window.partitionBy("gram"), Window.partitionBy("gram", "stretch")
@@ -216,16 +245,6 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     return spans.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
 
 
-def _removed(spans: list[dict] | None) -> np.ndarray:
-    """Merged byte runs (start, end) that the passages cover."""
-    if not spans:
-        return np.zeros((0, 2), np.int64)
-    runs = np.array(sorted((s["first"], s["last"] + PASSAGE) for s in spans))
-    ends = np.maximum.accumulate(runs[:, 1])
-    new = np.concatenate([[True], runs[1:, 0] > ends[:-1]])
-    return np.stack([runs[new, 0], ends[np.append(np.flatnonzero(new)[1:], len(runs)) - 1]], axis=1)
-
-
 def without_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for every row of ``docs``; kept holds the bytes that stay.
 
@@ -234,21 +253,21 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     repeated passage can begin or end inside a character.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("text_id", F.xxhash64("text"))
-    spans = kept(repeated_spans(texts.select("text_id", "text")), "repeated-spans")
+    runs = kept(repeated_runs(texts.select("text_id", "text")), "repeated-runs")
 
     def cut(batches):
         for batch in batches:
             rows = []
-            for text, spans in zip(batch.column("text").to_pylist(), batch.column("spans").to_pylist()):
-                data, runs = text.encode(), _removed(spans)
-                edges = [0, *runs.ravel().tolist(), len(data)]
+            for text, edges in zip(batch.column("text").to_pylist(), batch.column("edges").to_pylist()):
+                data = text.encode()
+                edges = [0, *(edges or []), len(data)]
                 left = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-                rows.append((len(data), len(data) - len(left), len(runs), left))
+                rows.append((len(data), len(data) - len(left), len(edges) // 2 - 1, left))
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int64()] * 3 + [pa.binary()])] if rows else []
             if rows:
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = texts.join(broadcast_if_small(spans, array="spans"), "text_id", "left").select("doc_id", "text", "spans")
+    joined = texts.join(broadcast_if_small(runs, array="edges"), "text_id", "left").select("doc_id", "text", "edges")
     return joined.mapInArrow(cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -127,6 +127,13 @@ def test_repeated_passages_match_every_window(spark, monkeypatch, stretches):
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in found} == expected
 
 
+def test_a_long_repeated_passage_is_one_run(spark):
+    part = made_up_text(60, 900)
+    texts = documents(spark, [f"{part} {made_up_text(i, 50)}" for i in range(2)]).select("text", F.xxhash64("text").alias("text_id"))
+    runs = [r.edges for r in repeated_passages.repeated_runs(texts).collect()]
+    assert len(runs) == 2 and all(len(edges) == 2 and edges[0] == 0 and edges[1] > len(part) for edges in runs)
+
+
 def test_long_arrays_are_not_broadcast(spark):
     spans = spark.createDataFrame([(1, list(range(20))), (2, None)], "text_id long, spans array<int>")
     assert tables.broadcast_if_small(spans, 21, array="spans") is spans
