@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, close
-from orderlens.operators import clv, cohorts, customers, grains, orders, regions, skus, trends
+from orderlens.operators import baskets, clv, cohorts, correlations, customers, grains, orders, regions, skus, trends
 from orderlens.sources import read_lines
 from table_files import data_dir, duck
 
@@ -43,6 +43,25 @@ FROM_ITEMS = [orders.order_summary, orders.sku_diversity_summary, skus.top_skus,
 CASES = [(f, t) for fs, t in ((FROM_DAYS, "days"), (FROM_VISITS, "visits"), (FROM_ITEMS, "items")) for f in fs]
 
 
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: str([x for x in r if not isinstance(x, float)]))
+
+
+def _same(found, expected):
+    found, expected = _rows(found), _rows(expected)
+    assert len(found) == len(expected) and all(close(a, b) for a, b in zip(found, expected))
+
+
+def test_orders_and_pairs_made_once_give_the_same_results(lines, groups):
+    per_order = orders.orders_with_skus(groups.items).localCheckpoint()
+    pairs = baskets.pair_totals(per_order).localCheckpoint()
+    _same(per_order.drop("skus"), orders.order_summary(lines))
+    _same(baskets.order_baskets(per_order), baskets.order_baskets(lines))
+    _same(baskets.top_sku_pairs(pairs), baskets.top_sku_pairs(lines))
+    _same(correlations.sku_correlation(per_order, pairs), correlations.sku_correlation(lines))
+    _same(correlations.top_correlated_pairs(per_order, pairs=pairs), correlations.top_correlated_pairs(lines))
+
+
 @pytest.mark.parametrize("analysis,table", CASES, ids=[f"{f.__name__}-{t}" for f, t in CASES])
 def test_grouped_lines_give_the_same_result(lines, groups, analysis, table):
     def rows(df):
