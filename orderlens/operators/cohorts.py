@@ -71,21 +71,27 @@ def assign_cohorts(lines: DataFrame) -> DataFrame:
     )
 
 
-def _cells(lines: DataFrame, revenue: str = "literal") -> DataFrame:
+def cohort_cells(lines: DataFrame, revenue: str = "literal") -> DataFrame:
+    """``cohort, period, n_users, gmv_cents``: active customers and their revenue.
+
+    Every analysis of cohorts takes this small table in place of the lines, so reports can share one.
+    """
+    if "n_users" in lines.columns:
+        return lines
     cm = customer_months(lines, revenue)
     return cm.groupBy("cohort", "period").agg(
-        F.count(F.lit(1)).alias("n_users"), F.sum("gmv_cents").alias("_gc")
+        F.count(F.lit(1)).alias("n_users"), F.sum("gmv_cents").alias("gmv_cents")
     )
 
 
 def cohort_counts(lines: DataFrame) -> DataFrame:
     """Distinct active customers per cohort and period (empty cells absent)."""
-    return _cells(lines).select("cohort", "period", "n_users")
+    return cohort_cells(lines).select("cohort", "period", "n_users")
 
 
 def cohort_retention(lines: DataFrame) -> DataFrame:
     """Active customers over the cohort's period-0 customers."""
-    c = _cells(lines)
+    c = cohort_cells(lines)
     base = F.first(F.when(F.col("period") == 0, F.col("n_users")), ignorenulls=True).over(
         Window.partitionBy("cohort")
     )
@@ -94,15 +100,15 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
 
 def cohort_gmv(lines: DataFrame, revenue: str = "literal") -> DataFrame:
     """Revenue per cohort cell and per active customer of the cell."""
-    c = _cells(lines, revenue)
-    gmv = F.col("_gc").cast("double") / 100.0
+    c = cohort_cells(lines, revenue)
+    gmv = F.col("gmv_cents").cast("double") / 100.0
     return c.select("cohort", "period", gmv.alias("gmv"), (gmv / F.col("n_users")).alias("gmv_per_user"))
 
 
 def cohort_period_summary(lines: DataFrame) -> DataFrame:
     """Per period: statistics of active customers over cohorts, mean retention
     and mean revenue per user."""
-    c = _cells(lines)
+    c = cohort_cells(lines)
     base = F.first(F.when(F.col("period") == 0, F.col("n_users")), ignorenulls=True).over(
         Window.partitionBy("cohort")
     )
@@ -111,7 +117,7 @@ def cohort_period_summary(lines: DataFrame) -> DataFrame:
         "period",
         "n_users",
         (F.col("n_users") / base).alias("retention"),
-        (F.col("_gc").cast("double") / 100.0 / F.col("n_users")).alias("gmv_per_user"),
+        (F.col("gmv_cents").cast("double") / 100.0 / F.col("n_users")).alias("gmv_per_user"),
     )
     means = cells.groupBy("period").agg(
         F.count(F.lit(1)).alias("n_cohorts"),

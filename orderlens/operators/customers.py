@@ -312,8 +312,11 @@ def rfm_segments(lines: DataFrame, rules: str = "literal") -> DataFrame:
 
 
 def segment_counts(lines: DataFrame, rules: str = "literal") -> DataFrame:
-    """Customers per segment (segments without customers are absent)."""
-    return rfm_segments(lines, rules).groupBy("segment").agg(F.count(F.lit(1)).alias("n_customers"))
+    """Customers per segment (segments without customers are absent).
+
+    ``lines`` may be the table of ``rfm_segments``."""
+    segments = lines if "segment" in lines.columns else rfm_segments(lines, rules)
+    return segments.groupBy("segment").agg(F.count(F.lit(1)).alias("n_customers"))
 
 
 def retention_rate(lines: DataFrame) -> DataFrame:

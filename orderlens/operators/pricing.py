@@ -49,7 +49,7 @@ def elasticity_steps(lines: DataFrame, zero_change: str = "infinite") -> DataFra
     day come from a window partitioned by SKU *and day*, so a SKU that sits on
     a large share of all lines is still spread over many tasks. Pairs across
     days join each day's first line to the last line of the SKU's previous day
-    with sales, using a per-day table of at most one row per SKU and day.
+    with sales; at most these two lines per SKU and day go to the second window.
     """
     priced = lines.where(F.col("order_date").isNotNull()).select(
         "sku_id",
@@ -60,18 +60,14 @@ def elasticity_steps(lines: DataFrame, zero_change: str = "infinite") -> DataFra
         unit_price(F.col("placed_gmv"), F.col("quantity")).alias("p"),
     ).where(F.col("p").isNotNull())
     within = Window.partitionBy("sku_id", "order_date").orderBy("order_id", "q", "placed_gmv")
-    inner = priced.select(
-        "sku_id", _step(F.col("q"), F.col("p"), F.lag("q").over(within), F.lag("p").over(within), zero_change).alias("step")
-    )
-    key = F.struct("order_id", "q", "placed_gmv")
-    days = priced.groupBy("sku_id", "order_date").agg(
-        F.min_by(F.struct("q", "p"), key).alias("_first"), F.max_by(F.struct("q", "p"), key).alias("_last")
-    )
-    across = Window.partitionBy("sku_id").orderBy("order_date")
-    prev = F.lag("_last").over(across)
-    edges = days.select(
-        "sku_id", _step(F.col("_first.q"), F.col("_first.p"), prev["q"], prev["p"], zero_change).alias("step")
-    )
+    before = [F.lag(c).over(within) for c in ("q", "p")]
+    inner = priced.select("sku_id", _step(F.col("q"), F.col("p"), *before, zero_change).alias("step"))
+    # Every line here has a price, so only a day's first line has none before it and only the last none after it.
+    ends = priced.withColumns({"_first": F.lag("p").over(within).isNull(), "_last": F.lead("p").over(within).isNull()})
+    across = Window.partitionBy("sku_id").orderBy("order_date", F.desc("_first"))
+    before = [F.lag(c).over(across) for c in ("q", "p")]
+    edges = ends.where("_first or _last").select("sku_id", "_first", _step(F.col("q"), F.col("p"), *before, zero_change).alias("step"))
+    edges = edges.where("_first").drop("_first")
     return inner.unionByName(edges).where(F.col("step").isNotNull())
 
 
@@ -118,8 +114,10 @@ OPPORTUNITY_INVESTIGATE = "Positive elasticity - investigate further"
 
 
 def price_opportunities(lines: DataFrame) -> DataFrame:
-    """Pricing advice per SKU from its elasticity (undefined means investigate)."""
-    e = price_elasticity(lines)
+    """Pricing advice per SKU from its elasticity (undefined means investigate).
+
+    ``lines`` may be the table of ``price_elasticity``."""
+    e = lines if "elasticity" in lines.columns else price_elasticity(lines)
     label = (
         F.when(F.col("elasticity") < -1, OPPORTUNITY_ELASTIC)
         .when((F.col("elasticity") >= -1) & (F.col("elasticity") < 0), OPPORTUNITY_INELASTIC)

@@ -187,15 +187,28 @@ def notebook_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_lines(spark, data_dir)
     shared = write_line_groups(lines, run_dir(spark, "line_groups"))
     sites = read_sites(spark, data_dir)
+
+    @cache
+    def shared_table(name: str) -> DataFrame:
+        """A table that several reports are made from, written when the first of them is."""
+        build, source = {
+            "segments": (customers.rfm_segments, shared.visits),
+            "cohorts": (cohorts.cohort_cells, lines),
+            "elasticity": (pricing.price_elasticity, lines),
+        }[name]
+        path = f"{run_dir(spark, 'value_tables')}/{name}"
+        build(source).write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
     reports: dict[str, Report] = {
-        "rfm_segments": lambda: customers.rfm_segments(shared.visits),
-        "segment_counts": lambda: customers.segment_counts(shared.visits),
+        "rfm_segments": lambda: shared_table("segments"),
+        "segment_counts": lambda: customers.segment_counts(shared_table("segments")),
         "standardize_rfm": lambda: customers.standardize_rfm(shared.visits),
         "rfm_correlation": lambda: customers.rfm_correlation(shared.visits),
-        "cohort_counts": lambda: cohorts.cohort_counts(shared.visits),
-        "cohort_retention": lambda: cohorts.cohort_retention(shared.visits),
-        "cohort_gmv": lambda: cohorts.cohort_gmv(lines),
-        "cohort_period_summary": lambda: cohorts.cohort_period_summary(lines),
+        "cohort_counts": lambda: cohorts.cohort_counts(shared_table("cohorts")),
+        "cohort_retention": lambda: cohorts.cohort_retention(shared_table("cohorts")),
+        "cohort_gmv": lambda: cohorts.cohort_gmv(shared_table("cohorts")),
+        "cohort_period_summary": lambda: cohorts.cohort_period_summary(shared_table("cohorts")),
         "regional_performance": lambda: regions.regional_performance(shared.visits),
         "site_region_sales": lambda: regions.site_region_sales(shared.visits, sites),
         "calendar_sales": lambda: regions.calendar_sales(shared.days),
@@ -205,8 +218,8 @@ def notebook_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "clv_factor_r2": lambda: clv.clv_factor_r2(shared.visits),
         "clv_top_factor": lambda: clv.clv_top_factor(shared.visits),
         "clv_tier_profile": lambda: clv.clv_tier_profile(shared.visits),
-        "price_elasticity": lambda: pricing.price_elasticity(lines),
+        "price_elasticity": lambda: shared_table("elasticity"),
         "top_sku_price_points": lambda: pricing.top_sku_price_points(lines),
-        "price_opportunities": lambda: pricing.price_opportunities(lines),
+        "price_opportunities": lambda: pricing.price_opportunities(shared_table("elasticity")),
     }
     return write_reports(spark, "notebook_value_report", reports)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same, close
-from orderlens.operators import baskets, clv, cohorts, correlations, customers, grains, orders, regions, skus, trends
+from orderlens.operators import baskets, clv, cohorts, correlations, customers, grains, orders, pricing, regions, skus, trends
 from orderlens.sources import read_lines
 from table_files import data_dir, duck
 
@@ -62,6 +62,14 @@ def test_orders_and_pairs_made_once_give_the_same_results(lines, groups):
     _same(correlations.top_correlated_pairs(per_order, pairs=pairs), correlations.top_correlated_pairs(lines))
 
 
+def test_value_tables_made_once_give_the_same_results(lines):
+    cells = cohorts.cohort_cells(lines).localCheckpoint()
+    for analysis in (cohorts.cohort_counts, cohorts.cohort_retention, cohorts.cohort_gmv, cohorts.cohort_period_summary):
+        _same(analysis(cells), analysis(lines))
+    _same(pricing.price_opportunities(pricing.price_elasticity(lines)), pricing.price_opportunities(lines))
+    _same(customers.segment_counts(customers.rfm_segments(lines)), customers.segment_counts(lines))
+
+
 @pytest.mark.parametrize("analysis,table", CASES, ids=[f"{f.__name__}-{t}" for f, t in CASES])
 def test_grouped_lines_give_the_same_result(lines, groups, analysis, table):
     def rows(df):
